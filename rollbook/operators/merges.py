@@ -102,7 +102,7 @@ def split_teacher_pushes(pushes: DataFrame) -> tuple[DataFrame, DataFrame]:
     ])
 
 
-def _teacher_partials(accepted: DataFrame) -> DataFrame:
+def teacher_partials(accepted: DataFrame) -> DataFrame:
     """Per row id: the first and last pushes' fields, the last known school and a count.
 
     The columns are chosen so that merging two partial results (an old store
@@ -127,7 +127,7 @@ def teacher_store(pushes: DataFrame) -> tuple[DataFrame, DataFrame]:
     the last payload is null); the school from the last push that named one.
     """
     accepted, rejects = split_teacher_pushes(pushes)
-    return teacher_store_from_partials(_teacher_partials(accepted)), rejects
+    return teacher_store_from_partials(teacher_partials(accepted)), rejects
 
 
 def teacher_store_from_partials(p: DataFrame) -> DataFrame:
