@@ -33,7 +33,7 @@ def joined_array(sorted_items: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(sorted_items, lambda x: x["j"]), ","), F.lit("]"))
 
 
-def _json_string(text: Column) -> Column:
+def json_string(text: Column) -> Column:
     """A text as a JSON string literal (quoted and escaped)."""
     wrapped = F.to_json(F.array(text))
     return wrapped.substr(F.lit(2), F.length(wrapped) - F.lit(2))
@@ -41,7 +41,7 @@ def _json_string(text: Column) -> Column:
 
 def joined_object(entries: Column) -> Column:
     """A JSON object text from an array of structs ``(k, j)``: member name and member JSON."""
-    members = F.transform(entries, lambda x: F.concat(_json_string(x["k"]), F.lit(":"), x["j"]))
+    members = F.transform(entries, lambda x: F.concat(json_string(x["k"]), F.lit(":"), x["j"]))
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 

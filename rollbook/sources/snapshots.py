@@ -94,7 +94,7 @@ def whole_school_rows(store: DataFrame) -> DataFrame:
     return store.filter(F.col("section").isNull())
 
 
-def _value_json(raw: Column, value: Column) -> Column:
+def member_json(raw: Column, value: Column) -> Column:
     """JSON text of one payload member, a string holding an array or object decoded once.
 
     ``raw`` is the member as read into a string map (compact JSON in written
@@ -123,7 +123,7 @@ def payload_members(store: DataFrame) -> DataFrame:
     members = parsed.select("store_key", "school_id", "seq", "raw", F.explode("typed").alias("doc_key", "value"))
     return members.select(
         "school_id", "doc_key",
-        _value_json(F.element_at("raw", F.col("doc_key")), F.col("value")).alias("json"),
+        member_json(F.element_at("raw", F.col("doc_key")), F.col("value")).alias("json"),
         "store_key", "seq",
     )
 
