@@ -77,3 +77,69 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     leavers = raw["pupils"].filter(F.col("is_active") == F.lit(False)).select("id")
     _, report = integrity.cascade_delete(state, "learners", leavers)
     return report
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CHECK_DOMAINS_SQL = """
+SELECT DISTINCT ON (table_name, row_id, rule) * FROM (
+  SELECT 'tenants' AS table_name, id AS row_id, 'domain:plan' AS rule, plan AS value FROM tenants
+    WHERE plan NOT IN ('starter', 'school', 'premium', 'term')
+  UNION ALL SELECT 'tenants', id, 'domain:sub_status', sub_status FROM tenants
+    WHERE sub_status NOT IN ('trial', 'active', 'expired', 'suspended')
+  UNION ALL SELECT 'pupils', id, 'domain:grade', grade FROM pupils WHERE grade NOT IN ('7', '8', '9')
+  UNION ALL SELECT 'roll_marks', id, 'domain:status', status FROM roll_marks WHERE status NOT IN ('P', 'A', 'H', 'E')
+  UNION ALL SELECT 'fee_items', id, 'domain:term', term FROM fee_items WHERE term NOT IN ('1', '2', '3')
+  UNION ALL SELECT 'fee_receipts', id, 'domain:mode', mode FROM fee_receipts
+    WHERE mode NOT IN ('M-Pesa', 'Cash', 'Bank', 'Cheque', 'Other')
+  UNION ALL SELECT 'lesson_plans', id, 'domain:grade', CAST(grade AS VARCHAR) FROM lesson_plans WHERE grade NOT IN (7, 8, 9)
+  UNION ALL SELECT 'lesson_plans', id, 'domain:status', status FROM lesson_plans
+    WHERE status NOT IN ('draft', 'submitted', 'approved', 'rejected')
+  UNION ALL SELECT 'sub_payments', id, 'domain:status', status FROM sub_payments
+    WHERE status NOT IN ('pending', 'verified', 'rejected')
+)
+"""
+
+_PK = "SELECT '{t}' AS table_name, 'pk' AS rule, [id] AS key_value, count(*) AS occurrences FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    [_PK.format(t=t) for t in ["tenants", "pupils", "roll_marks", "exam_marks", "fee_items", "fee_receipts", "lesson_plans", "sub_payments"]]
+    + [
+        "SELECT 'pupils', 'natural', [school_id, adm], count(*) FROM pupils WHERE school_id IS NOT NULL AND adm IS NOT NULL "
+        "GROUP BY school_id, adm HAVING count(*) > 1",
+        "SELECT 'roll_marks', 'natural', [school_id, learner_id, CAST(date AS VARCHAR)], count(*) FROM roll_marks "
+        "WHERE school_id IS NOT NULL AND learner_id IS NOT NULL AND date IS NOT NULL "
+        "GROUP BY school_id, learner_id, date HAVING count(*) > 1",
+        "SELECT 'exam_marks', 'natural', [school_id, academic_year, term, exam_period_key, subject, task_name, learner_id], count(*) "
+        "FROM exam_marks WHERE school_id IS NOT NULL AND academic_year IS NOT NULL AND term IS NOT NULL AND exam_period_key IS NOT NULL "
+        "AND subject IS NOT NULL AND task_name IS NOT NULL AND learner_id IS NOT NULL "
+        "GROUP BY school_id, academic_year, term, exam_period_key, subject, task_name, learner_id HAVING count(*) > 1",
+    ]
+)
+
+_ORPHAN = "SELECT DISTINCT '{t}' AS table_name, CAST({first} AS VARCHAR) AS row_id, '{c}' AS \"column\", {c} AS value FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT id FROM {p} WHERE id IS NOT NULL)"
+
+CHECK_REFERENCES_SQL = 'SELECT DISTINCT ON (table_name, row_id, "column") * FROM (\n' + "\nUNION ALL\n".join(
+    [_ORPHAN.format(t=t, first="id", c="school_id", p="tenants") for t in ["pupils", "roll_marks", "exam_marks", "fee_items", "fee_receipts", "lesson_plans", "sub_payments"]]
+    + [_ORPHAN.format(t=t, first="id", c="learner_id", p="pupils") for t in ["roll_marks", "exam_marks", "fee_receipts"]]
+    + [_ORPHAN.format(t="payment_reviews", first="seq", c="payment_id", p="sub_payments")]
+) + "\n)"
+
+SCOPE_TO_SCHOOLS_SQL = """
+WITH s AS (SELECT '7d3e9a40-5b1c-4f2e-9a6d-0c8b1e2f3a4d' AS id)
+SELECT 'tenants' AS table_name, (SELECT count(*) FROM tenants WHERE id IN (SELECT id FROM s)) AS rows
+UNION ALL SELECT 'pupils', (SELECT count(*) FROM pupils WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'roll_marks', (SELECT count(*) FROM roll_marks WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'exam_marks', (SELECT count(*) FROM exam_marks WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'fee_items', (SELECT count(*) FROM fee_items WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'fee_receipts', (SELECT count(*) FROM fee_receipts WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'lesson_plans', (SELECT count(*) FROM lesson_plans WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'snapshot_pushes', (SELECT count(*) FROM snapshot_pushes
+  WHERE CASE WHEN strpos(store_key, '__') > 0 THEN store_key[:strpos(store_key, '__') - 1] ELSE store_key END IN (SELECT id FROM s))
+UNION ALL SELECT 'change_log', (SELECT count(*) FROM change_log WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'teacher_pushes', (SELECT count(*) FROM teacher_pushes WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'sub_payments', (SELECT count(*) FROM sub_payments WHERE school_id IN (SELECT id FROM s))
+UNION ALL SELECT 'payment_reviews', (SELECT count(*) FROM payment_reviews
+  WHERE payment_id IN (SELECT id FROM sub_payments WHERE school_id IN (SELECT id FROM s)))
+"""
