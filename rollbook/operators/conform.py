@@ -10,8 +10,6 @@ null.  All tables are conformed in one pass per table with built-in casts.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,26 +64,43 @@ def conform_rows(ops: DataFrame, table: str, as_of: str = DEFAULT_AS_OF) -> tupl
     return rows, rejects
 
 
+def _typed_row(table: str, as_of: str) -> tuple[Column, Column]:
+    """(row JSON, problems) of one declared table for the ``fields`` of the current row."""
+    fields = F.col("fields")
+    typed, problems = [], []
+    for c in schema.TABLES[table]:
+        sent = F.map_contains_key(fields, c.name)
+        value = F.when(sent, _cast(fields[c.name], c)).otherwise(_default(c, as_of))
+        typed.append(value.alias(c.name))
+        problems.append(F.when(sent & fields[c.name].isNotNull() & value.isNull(), F.lit(f"type:{c.name}")))
+        if not c.nullable:
+            problems.append(F.when(value.isNull(), F.lit(f"not_null:{c.name}")))
+    return F.to_json(F.struct(*typed), {"ignoreNullFields": "false"}), F.array_compact(F.array(*problems))
+
+
 def conform_change_rows(log: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) over every pending upsert of the queue.
+    """(rows, rejects) over every pending upsert of the queue, in one pass over the queue.
 
     Rows of all tables come back together as (table_name, seq, idx,
-    record_school, row): ``row`` is the conformed row as JSON, nulls written out.  Records for
-    a table the schema does not declare are rejected whole.
+    record_school, row): ``row`` is the conformed row as JSON, nulls written
+    out.  Rejects carry the first rule broken; rows for a table the schema does
+    not declare are rejected as 'unknown table'.
     """
     ops = operations(queued_records(log)).filter(F.col("type") == F.lit("upsert"))
-    rows, rejects = [], []
+    row, problems = None, None
     for table in schema.TABLES:
-        r, bad = conform_rows(ops, table, as_of)
-        data = [c.name for c in schema.TABLES[table]]
-        rows.append(r.select(F.lit(table).alias("table_name"), "seq", "idx", "record_school",
-                             F.to_json(F.struct(*data), {"ignoreNullFields": "false"}).alias("row")))
-        rejects.append(bad)
-    unknown = ops.filter(~F.col("table_name").isin(list(schema.TABLES)) | F.col("table_name").isNull()).select(
-        "seq", "idx", F.col("school_id").alias("record_school"), "table_name", F.lit("unknown table").alias("rule"), F.to_json("fields").alias("row")
+        r, p = _typed_row(table, as_of)
+        hit = F.col("table_name") == F.lit(table)
+        row = F.when(hit, r) if row is None else row.when(hit, r)
+        problems = F.when(hit, p) if problems is None else problems.when(hit, p)
+    problems = problems.otherwise(F.array(F.lit("unknown table")))
+    checked = ops.select(
+        "table_name", "seq", "idx", F.col("school_id").alias("record_school"), "fields",
+        row.alias("row"), problems.alias("_problems"),
     )
-    return _union(rows), _union(rejects + [unknown])
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    ok = F.size("_problems") == 0
+    rows = checked.filter(ok).select("table_name", "seq", "idx", "record_school", "row")
+    rejects = checked.filter(~ok).select(
+        "seq", "idx", "record_school", "table_name", F.col("_problems")[0].alias("rule"), F.to_json("fields").alias("row")
+    )
+    return rows, rejects

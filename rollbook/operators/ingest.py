@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 from rollbook import schema
 from rollbook.operators import documents as nd
 from rollbook.operators import teacher_docs as td
+from rollbook.settings import checkpoint_root
+
+
+def learner_roster(pupils: DataFrame) -> DataFrame:
+    """The roster columns the normalisers read (id, school, admission number, grade)."""
+    return pupils.select("id", "school_id", "adm", "grade")
 
 
 @dataclass
@@ -106,6 +112,11 @@ def ingest_all(state: dict[str, DataFrame], docs: DataFrame, pupils: DataFrame,
                empty: Callable[[str], DataFrame], as_of: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """(new state, rejects, report).  ``state`` maps declared table names to current tables;
     a table not in it starts empty (``empty(name)``)."""
+    # Every module reads the documents and the teacher store: materialise them once.
+    checkpoint_root(docs.sparkSession)
+    docs = docs.checkpoint()
+    teacher_store = teacher_store.checkpoint()
+    pupils = learner_roster(pupils).checkpoint()
     new_state = dict(state)
     rejects, report = [], []
     for m in MODULES:
