@@ -46,3 +46,53 @@ def reject_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.reviewed_payments(table(spark, data_dir, "payment_reviews"), table(spark, data_dir, "sub_payments"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SEED_EXAM_CALENDAR_SQL = """
+SELECT t.id AS school_id, '2026' AS academic_year, term, period_key, label, sort_order
+FROM tenants t, (VALUES ('1'), ('2'), ('3')) terms(term),
+     (VALUES ('op', 'Opening Assessment', 1), ('mid', 'Mid-Term Test', 2), ('end', 'End of Term Exam', 3)) p(period_key, label, sort_order)
+"""
+
+SEED_CURRICULUM_SQL = """
+SELECT t.id AS school_id, s.name, s.short_code, s.colour
+FROM tenants t, (VALUES
+  ('English', 'ENG', '#1e40af'), ('Kiswahili', 'KSW', '#065f46'), ('Mathematics', 'MAT', '#dc2626'),
+  ('Integrated Science', 'SCI', '#7c3aed'), ('Health Education', 'HEA', '#0369a1'),
+  ('Pre-Technical Studies', 'PTS', '#b45309'), ('Social Studies', 'SOC', '#0f766e'),
+  ('Religious Education (CRE)', 'CRE', '#6d28d9'), ('Business Studies', 'BUS', '#be123c'),
+  ('Agriculture & Nutrition', 'AGR', '#166534'), ('Creative Arts & Sports', 'CAS', '#c2410c'),
+  ('Life Skills Education', 'LSE', '#0c4a6e')) s(name, short_code, colour)
+"""
+
+REJECT_PAYMENTS_SQL = """
+SELECT r.seq, r.payment_id, p.school_id, 'error' AS type, '❌ Payment Not Verified' AS title,
+       'Reason: ' || r.reason || '. Please visit the school office or contact support.' AS body,
+       r.requested_at AS created_at
+FROM payment_reviews r JOIN sub_payments p ON p.id = r.payment_id
+WHERE r.action = 'reject'
+"""
+
+SUBSCRIPTION_REVIEWS_SQL = """
+WITH r AS (
+  SELECT r.*, p.status AS stored, p.plan,
+         row_number() OVER (PARTITION BY r.payment_id ORDER BY r.seq) AS n
+  FROM payment_reviews r JOIN sub_payments p ON p.id = r.payment_id
+), changes AS (
+  SELECT * FROM r
+  WHERE action = 'reject'
+     OR (action = 'verify' AND n = 1 AND stored = 'pending' AND plan IN ('starter', 'school', 'premium', 'term'))
+), last AS (
+  SELECT DISTINCT ON (payment_id) * FROM changes ORDER BY payment_id, seq DESC
+)
+SELECT p.id, p.school_id, p.plan,
+       CASE WHEN l.seq IS NULL THEN p.status WHEN l.action = 'reject' THEN 'rejected' ELSE 'verified' END AS status,
+       CASE WHEN l.seq IS NULL THEN p.verified_at ELSE l.requested_at END AS verified_at,
+       CASE WHEN l.seq IS NULL THEN p.verified_by ELSE l.reviewer_id END AS verified_by,
+       CASE WHEN l.seq IS NOT NULL AND l.action = 'reject' THEN l.reason ELSE p.rejection_reason END AS rejection_reason,
+       l.seq IS NOT NULL AS changed
+FROM sub_payments p LEFT JOIN last l ON l.payment_id = p.id
+"""
