@@ -54,30 +54,37 @@ def split_valid_pushes(pushes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def snapshot_store(pushes: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per exact store key, the last valid push: key parts, payload, time, seq and push count."""
+def snapshot_store(pushes: DataFrame, as_of: str = DEFAULT_AS_OF, server_stamp: bool = False) -> DataFrame:
+    """Per exact store key, the last valid push: key parts, payload, time, seq and push count.
+
+    ``updated_at`` is the winner's client time read as an ISO-8601 instant
+    (``as_of`` when missing or unreadable); with ``server_stamp`` it is the time
+    the service received the winning push instead, as when rows are written
+    directly and the server stamps them.
+    """
     valid, _ = split_valid_pushes(pushes)
     winners = valid.groupBy("store_key").agg(
-        F.max_by(F.struct("payload", "client_time", "seq"), F.col("seq")).alias("w"),
+        F.max_by(F.struct("payload", "client_time", "received_at", "seq"), F.col("seq")).alias("w"),
         F.count(F.lit(1)).alias("pushes"),
     )
+    stamp = F.col("w.received_at") if server_stamp else client_stamp(F.col("w.client_time"), as_of)
     return winners.select(
         "store_key",
         school_of_key(F.col("store_key")).alias("school_id"),
         section_of_key(F.col("store_key")).alias("section"),
         F.col("w.payload").alias("payload"),
-        client_stamp(F.col("w.client_time"), as_of).alias("updated_at"),
+        stamp.alias("updated_at"),
         F.col("w.seq").alias("seq"),
         F.col("pushes"),
     )
 
 
-def merge_into_store(store: DataFrame, pushes: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def merge_into_store(store: DataFrame, pushes: DataFrame, as_of: str = DEFAULT_AS_OF, server_stamp: bool = False) -> DataFrame:
     """Fold new pushes into an existing store (same columns); the higher seq wins per key.
 
     Counting stays exact because the old row carries its push count forward.
     """
-    fresh = snapshot_store(pushes, as_of)
+    fresh = snapshot_store(pushes, as_of, server_stamp)
     both = store.select(*fresh.columns).unionByName(fresh)
     merged = both.groupBy("store_key").agg(
         F.max_by(F.struct("school_id", "section", "payload", "updated_at", "seq"), F.col("seq")).alias("w"),

@@ -243,3 +243,23 @@ def test_staff_subjects_in_both_shapes(spark):
         ("t2", ["English", "Music", "Art"], "8", False, "Teacher"),
         ("t3", [], None, True, "Teacher"),
     ]
+
+
+def test_server_stamp_uses_receipt_time(spark):
+    got = dt.datetime(2026, 2, 1, 8, 0)
+    pushes = raw(spark, "snapshot_pushes", [{"seq": 1, "store_key": "s", "payload": "{}", "client_time": "garbage", "received_at": got}])
+    assert snapshot_store(pushes, AS_OF).collect()[0].updated_at == dt.datetime(2026, 3, 10)
+    assert snapshot_store(pushes, AS_OF, server_stamp=True).collect()[0].updated_at == got
+
+
+def test_tables_are_written_once_and_appended(spark, tmp_path):
+    import pytest
+
+    from rollbook.sources.sinks import append_rows, write_table
+
+    df = spark.createDataFrame([(1,)], "x int")
+    write_table(df, str(tmp_path / "t"))
+    with pytest.raises(Exception):
+        write_table(df, str(tmp_path / "t"))
+    append_rows(df, str(tmp_path / "t"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 2
