@@ -27,9 +27,14 @@ def build_session(master: str | None = None, app: str = "rollbook", partitions:
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
+        # Adaptive execution: measured join sides decide broadcast vs shuffle, small
+        # shuffle partitions are coalesced and skewed ones (a very large school) split.
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        # Scan splits of about 256 MB keep tasks few but within executor memory.
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.ui.enabled", "false")
     )
     if partitions:
