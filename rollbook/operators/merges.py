@@ -10,8 +10,6 @@ Running the same merge twice gives the same table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -175,7 +173,3 @@ def teacher_documents(store: DataFrame, data_key: str) -> DataFrame:
     """Store rows of one data key with the payload decoded once when it is a string holding JSON."""
     rows = store.filter(F.col("data_key") == F.lit(data_key))
     return rows.select("row_id", "user_id", "school_id", "updated_at", decode_once(F.try_parse_json("payload")).alias("json"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -29,6 +29,10 @@ def attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.attendance_summary(table(spark, data_dir, "roll_marks"), table(spark, data_dir, "pupils"))
 
 
+def attendance_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.attendance_by_term(table(spark, data_dir, "roll_marks"), table(spark, data_dir, "tenants"))
+
+
 def scheme_of_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scheme_of_work(table(spark, data_dir, "lesson_plans"))
 
@@ -236,3 +240,27 @@ LAST_PUSH_SQL = f"""
 WITH store AS ({SNAPSHOT_STORE_SQL})
 SELECT t.id AS school_id, s.updated_at AS last_push FROM tenants t LEFT JOIN store s ON s.store_key = t.id
 """
+
+ATTENDANCE_BY_TERM_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (id) * FROM roll_marks),
+dated AS (
+  SELECT m.learner_id, m.school_id, m.status,
+         CASE WHEN m.date BETWEEN t.term1_start AND t.term1_end THEN '1'
+              WHEN m.date BETWEEN t.term2_start AND t.term2_end THEN '2'
+              WHEN m.date BETWEEN t.term3_start AND t.term3_end THEN '3' END AS term,
+         CASE WHEN m.date BETWEEN t.term1_start AND t.term1_end THEN t.term1_start
+              WHEN m.date BETWEEN t.term2_start AND t.term2_end THEN t.term2_start
+              WHEN m.date BETWEEN t.term3_start AND t.term3_end THEN t.term3_start END AS term_start,
+         CASE WHEN m.date BETWEEN t.term1_start AND t.term1_end THEN t.term1_end
+              WHEN m.date BETWEEN t.term2_start AND t.term2_end THEN t.term2_end
+              WHEN m.date BETWEEN t.term3_start AND t.term3_end THEN t.term3_end END AS term_end
+  FROM once m JOIN tenants t ON t.id = m.school_id
+), c AS (
+  SELECT learner_id, school_id, term, term_start, term_end, count(*) AS total_days,
+         count(*) FILTER (WHERE status = 'P') AS days_present, count(*) FILTER (WHERE status = 'A') AS days_absent,
+         count(*) FILTER (WHERE status = 'H') AS half_days, count(*) FILTER (WHERE status = 'E') AS days_excused
+  FROM dated WHERE term IS NOT NULL GROUP BY ALL
+)
+SELECT *, ({_PCT10.format(n="CAST((days_present * 2 + half_days) * 100 AS HUGEINT)", d="CAST(total_days * 200 AS HUGEINT)")}) / 10.0 AS attendance_pct
+FROM c
+"""

@@ -23,6 +23,7 @@ CASES = [
     (reporting.sync_health, reporting.SYNC_HEALTH_SQL),
     (reporting.fetch_snapshots, reporting.FETCH_SNAPSHOTS_SQL),
     (reporting.last_push, reporting.LAST_PUSH_SQL),
+    (reporting.attendance_by_term, reporting.ATTENDANCE_BY_TERM_SQL),
 ]
 
 
