@@ -176,3 +176,55 @@ def test_documents_are_the_latest_value_per_school_and_key(spark, data_root, whi
     want = {k: (v, seq) for k, (v, seq) in current_documents(folder).items()}
     got = {(r.school_id, r.doc_key): (json.loads(r.json), r.seq) for r in jobs.snapshot_documents(spark, folder).collect()}
     assert got == want
+
+
+def _store(folder):
+    pushes = pq.read_table(os.path.join(folder, "snapshot_pushes.parquet")).to_pylist()
+    store = {}
+    for p in pushes:
+        if isinstance(_loads(p["payload"]), dict):
+            if p["store_key"] not in store or p["seq"] > store[p["store_key"]]["seq"]:
+                store[p["store_key"]] = p
+    return store
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_section_sizes_count_compact_characters(spark, data_root, which):
+    from rollbook.plans import reporting
+
+    dirs = _dirs(data_root)
+    if which >= len(dirs):
+        pytest.skip("no odd tables")
+    folder = dirs[which]
+    want = {k: len(json.dumps(json.loads(p["payload"]), separators=(",", ":"), ensure_ascii=False)) for k, p in _store(folder).items()}
+    got = {r.store_key: r.payload_chars for r in reporting.section_sizes(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_snapshot_summary_counts_arrays_after_decoding_once(spark, data_root, which):
+    from rollbook.plans import reporting
+
+    dirs = _dirs(data_root)
+    if which >= len(dirs):
+        pytest.skip("no odd tables")
+    folder = dirs[which]
+
+    def count(v):
+        if isinstance(v, str) and isinstance(_loads(v), (list, dict)):
+            v = json.loads(v)
+        return len(v) if isinstance(v, list) else None
+
+    def text(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+    want = {}
+    for k, p in _store(folder).items():
+        m = json.loads(p["payload"])
+        want[k] = (count(m.get("edu2_l")), count(m.get("edu2_staff")), count(m.get("edu2_lib_books")),
+                   count(m.get("edu2_lib_loans")), count(m.get("edu2_events")), text(m.get("_version")), text(m.get("_pushed")))
+    got = {r.store_key: (r.learners, r.staff, r.books, r.loans, r.events, r.version, r.pushed)
+           for r in reporting.snapshot_summary(spark, folder).collect()}
+    assert got == want
