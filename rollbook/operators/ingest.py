@@ -134,16 +134,20 @@ def ingest_all(state: dict[str, DataFrame], docs: DataFrame, pupils: DataFrame,
         new_state[m.table] = merge_rows(target, good, m.merge_on)
         rejects.append(bad.select(F.lit(m.name).alias("module"), F.lit(m.table).alias("table_name"), "school_id",
                                   F.to_json(F.struct(*bad.columns)).alias("row")))
-        name = F.lit(m.name).alias("module")
-        counts = rows.agg(F.count(F.lit(1)).alias("normalised"), F.count_if(bad_cond).alias("rejected")).select(name, "*")
-        before = target.agg(F.count(F.lit(1)).alias("rows_before")).select(name, "*")
-        after = new_state[m.table].agg(F.count(F.lit(1)).alias("rows_after")).select(name, "*")
-        report.append(counts.join(before, "module").join(after, "module").select(
-            "module", F.lit(m.table).alias("table_name"), "normalised", "rejected", "rows_before", "rows_after"
-        ))
+        # Report rows: one tagged row per normalised, existing and merged row, summed per module below.
+        tag = [F.lit(m.name).alias("module"), F.lit(m.table).alias("table_name")]
+        report.append(rows.select(*tag, F.lit(1).alias("normalised"), bad_cond.cast("int").alias("rejected"),
+                                  F.lit(0).alias("rows_before"), F.lit(0).alias("rows_after")))
+        report.append(target.select(*tag, F.lit(0).alias("normalised"), F.lit(0).alias("rejected"),
+                                    F.lit(1).alias("rows_before"), F.lit(0).alias("rows_after")))
+        report.append(new_state[m.table].select(*tag, F.lit(0).alias("normalised"), F.lit(0).alias("rejected"),
+                                                F.lit(0).alias("rows_before"), F.lit(1).alias("rows_after")))
     out_report = report[0]
     for r in report[1:]:
         out_report = out_report.unionByName(r)
+    out_report = out_report.groupBy("module", "table_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("normalised", "rejected", "rows_before", "rows_after")]
+    )
     out_rejects = rejects[0]
     for r in rejects[1:]:
         out_rejects = out_rejects.unionByName(r)
