@@ -263,3 +263,27 @@ def test_tables_are_written_once_and_appended(spark, tmp_path):
         write_table(df, str(tmp_path / "t"))
     append_rows(df, str(tmp_path / "t"))
     assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+
+
+def test_teacher_account_keeps_old_hash_and_resets_role(spark):
+    from rollbook.operators import accounts
+
+    old = spark.createDataFrame(
+        [("id1", "ann", "h0", "Ann", None, None, "s", "hod", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1))],
+        "id string, username string, password_hash string, name string, tsc string, school string, "
+        "school_id string, role string, created_at timestamp, updated_at timestamp",
+    )
+    # Made-up account updates: one with an empty hash and no role, one with no user name.
+    updates = spark.createDataFrame(
+        [(1, " Ann ", "", None, "T1", None, None, None, dt.datetime(2026, 2, 1)),
+         (2, None, "h9", "X", None, None, None, None, dt.datetime(2026, 2, 2))],
+        "seq bigint, username string, password_hash string, name string, tsc string, school string, "
+        "school_id string, role string, requested_at timestamp",
+    )
+    merged, rejects = accounts.merge_teacher_profiles(old, updates)
+    r = merged.collect()[0]
+    assert (r.id, r.username, r.password_hash, r.name, r.tsc, r.school_id, r.role) == ("id1", "ann", "h0", "Ann", "T1", "s", "teacher")
+    assert rejects.count() == 1
+    found = accounts.lookup_teachers(merged, spark.createDataFrame([("ANN ",), ("bob",)], "username string")).collect()
+    assert [(f.requested, f.username) for f in found] == [("ANN ", "ann")]
+    assert "password_hash" not in found[0].asDict()

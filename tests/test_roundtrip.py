@@ -76,3 +76,27 @@ def test_fuzzy_search_matches_brute_force(spark, sf_small):
             if sim >= 0.3:
                 want[(t, p["id"])] = round(sim, 9)
     assert got == want
+
+
+def _store_rows(packed, as_of="2026-12-01 00:00:00"):
+    from pyspark.sql import functions as G
+
+    return packed.select(
+        G.monotonically_increasing_id().alias("seq"), "store_key", "payload", "client_time",
+        G.lit(as_of).cast("timestamp").alias("received_at"),
+    )
+
+
+def test_packed_snapshots_unpack_to_the_same_documents(spark, sf_small):
+    import json as j
+
+    from rollbook.operators import packing
+    from rollbook.plans.common import documents_of
+    from rollbook.sources.snapshots import current_documents, snapshot_store
+
+    docs = documents_of(spark, sf_small)
+    for packed in (packing.pack_snapshots(docs), packing.split_sections(docs)):
+        back = current_documents(snapshot_store(_store_rows(packed)))
+        want = {(r.school_id, r.doc_key): j.loads(r.json) for r in packing.syncable(docs).collect()}
+        got = {(r.school_id, r.doc_key): j.loads(r.json) for r in back.collect() if not r.doc_key.startswith("_")}
+        assert got == want
