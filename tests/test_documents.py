@@ -228,3 +228,88 @@ def test_snapshot_summary_counts_arrays_after_decoding_once(spark, data_root, wh
     got = {r.store_key: (r.learners, r.staff, r.books, r.loans, r.events, r.version, r.pushed)
            for r in reporting.snapshot_summary(spark, folder).collect()}
     assert got == want
+
+
+def _num(v):
+    """``parseFloat(v) || 0`` for the values documents hold."""
+    if _falsy(v):
+        return Decimal("0.00")
+    if isinstance(v, bool):
+        return Decimal("0.00")
+    if isinstance(v, (int, float)):
+        return Decimal(str(v)).quantize(Decimal("0.01"))
+    m = re.match(r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))", v) if isinstance(v, str) else None
+    return Decimal(m.group(1)).quantize(Decimal("0.01")) if m else Decimal("0.00")
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_fee_payments(spark, data_root, which):
+    dirs = _dirs(data_root)
+    if which >= len(dirs):
+        pytest.skip("no odd tables")
+    folder = dirs[which]
+    ids = roster(folder)
+    want = set()
+    for (school, key), (v, _) in current_documents(folder).items():
+        if key != "edu2_pays" or not isinstance(v, dict):
+            continue
+        for adm, items in v.items():
+            if not isinstance(items, list):
+                continue
+            for pos, e in enumerate(items):
+                e = e if isinstance(e, dict) else {}
+                want.add((school, adm, pos, _text(e.get("_sbId")), _num(e.get("amt")),
+                          _date(_text(e.get("date"))) or dt.date(2026, 12, 1), _text(e.get("mode")) or "M-Pesa",
+                          _text(e.get("term")) or "1", _text(e.get("academicYear")) or "2026",
+                          e.get("_fromParent") is True, ids.get((school, adm))))
+    got = {(r.school_id, r.adm, r.position, r.payment_id, r.amount, r.payment_date, r.mode, r.term, r.academic_year,
+            r.from_parent, r.learner_id) for r in jobs.normalize_fee_payments(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_exam_configs(spark, data_root, which):
+    dirs = _dirs(data_root)
+    if which >= len(dirs):
+        pytest.skip("no odd tables")
+    folder = dirs[which]
+    want = set()
+    for (school, key), (v, _) in current_documents(folder).items():
+        if key != "edu2_ec" or not isinstance(v, dict):
+            continue
+        for ckey, subjects in v.items():
+            if not isinstance(subjects, dict):
+                continue
+            head, _, rest = ckey.partition("_")
+            m = re.search(r"_g([0-9]+)$", rest)
+            grade = m.group(1) if m else None
+            period = rest[: m.start()] if m else rest
+            for subject, tasks in subjects.items():
+                if not isinstance(tasks, list):
+                    continue
+                for pos, t in enumerate(tasks):
+                    t = t if isinstance(t, dict) else {}
+                    mx = t.get("max")
+                    mx = Decimal(100) if _falsy(mx) else _num(mx)
+                    want.add((school, ckey, subject, pos, head.replace("t", "", 1), period or None, grade,
+                              _text(t.get("name")) if t.get("name") not in (None,) else None, mx.quantize(Decimal("0.01"))))
+    got = {(r.school_id, r.config_key, r.subject, r.sort_order, r.term, r.exam_period_key, r.grade, r.task_name, r.max_score)
+           for r in jobs.normalize_exam_configs(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_events(spark, data_root, which):
+    dirs = _dirs(data_root)
+    if which >= len(dirs):
+        pytest.skip("no odd tables")
+    folder = dirs[which]
+    want = set()
+    for (school, key), (v, _) in current_documents(folder).items():
+        if key != "edu2_events" or not isinstance(v, list):
+            continue
+        for pos, e in enumerate(v):
+            e = e if isinstance(e, dict) else {}
+            want.add((school, pos, _text(e.get("id")), _text(e.get("title")), _date(_text(e.get("date"))), _text(e.get("type")) or "general"))
+    got = {tuple(r) for r in jobs.normalize_events(spark, folder).collect()}
+    assert got == want
