@@ -25,7 +25,8 @@ MARK_DDL = "applied_through bigint"
 
 
 def start_change_replay(
-    records: DataFrame, base: dict[str, DataFrame], output: str, checkpoint: str, available_now: bool = True
+    records: DataFrame, base: dict[str, DataFrame], output: str, checkpoint: str, available_now: bool = True,
+    as_of: str | None = None,
 ) -> StreamingQuery:
     """Starts the continuous replay of ``records`` into the tables of ``base`` (declared names)."""
     log_root = f"{output}/log"
@@ -49,9 +50,9 @@ def start_change_replay(
         in_order = applied_through is None or lo is None or lo > applied_through
         if in_order and applied_through is not None:
             state = {n: _previous_table(spark, table_root(n), batch_id, schemas[n], base[n]) for n in base}
-            new_state, _ = replay.replay_all(state, new_pending)
+            new_state, _ = replay.replay_all(state, new_pending, as_of)
         else:
-            new_state, _ = replay.replay_all(dict(base), log)
+            new_state, _ = replay.replay_all(dict(base), log, as_of)
         for name, table in new_state.items():
             versions.write_version(table, table_root(name), batch_id)
         hi = replay.queued_records(log).agg(F.max("seq")).collect()[0][0]
