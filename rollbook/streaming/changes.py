@@ -67,7 +67,7 @@ def _previous_table(spark: SparkSession, root: str, batch_id: int, schema, base:
     earlier = [b for b in versions.batch_ids(spark, root) if b < batch_id]
     if not earlier:
         return base
-    return spark.read.schema(schema).parquet(versions.version_path(root, earlier[-1]))
+    return versions.read_version(spark, root, earlier[-1], schema)
 
 
 def current_tables(spark: SparkSession, output: str, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -75,5 +75,5 @@ def current_tables(spark: SparkSession, output: str, base: dict[str, DataFrame])
     for name, df in base.items():
         root = f"{output}/tables/{name}"
         ids = versions.batch_ids(spark, root)
-        out[name] = spark.read.schema(df.schema).parquet(versions.version_path(root, ids[-1])) if ids else df
+        out[name] = versions.read_version(spark, root, ids[-1], df.schema) if ids else df
     return out
