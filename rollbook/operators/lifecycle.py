@@ -73,9 +73,9 @@ SUBJECTS = [
     ("Life Skills Education", "LSE", "#0c4a6e"),
 ]
 
-# The notification a newly onboarded school receives.
-WELCOME_TITLE = "🎉 Welcome to EduSuite!"
-WELCOME_BODY = "Your school has been set up. Start by adding learners in JSMS and lesson plans in TPDS."
+# The notification a newly onboarded school receives; a platform passes its own wording.
+WELCOME_TITLE = "🎉 Welcome!"
+WELCOME_BODY = "Your school has been set up. Start by adding learners and lesson plans."
 
 # Teaching setup of a new school: subject and grades.
 SETUP_SUBJECT = "English"
@@ -147,21 +147,23 @@ def teaching_setup_defaults(schools: DataFrame, academic_year: str, existing: Da
     return _new_only(out, existing, ["school_id"])
 
 
-def welcome_notifications(schools: DataFrame, as_of: str, existing: DataFrame | None = None) -> DataFrame:
+def welcome_notifications(schools: DataFrame, as_of: str, existing: DataFrame | None = None,
+                          title: str = WELCOME_TITLE, body: str = WELCOME_BODY) -> DataFrame:
     out = schools.select(
-        F.col("id").alias("school_id"), F.lit("success").alias("type"), F.lit(WELCOME_TITLE).alias("title"),
-        F.lit(WELCOME_BODY).alias("body"), F.lit(False).alias("is_read"), F.lit(as_of).cast("timestamp").alias("created_at"),
+        F.col("id").alias("school_id"), F.lit("success").alias("type"), F.lit(title).alias("title"),
+        F.lit(body).alias("body"), F.lit(False).alias("is_read"), F.lit(as_of).cast("timestamp").alias("created_at"),
     )
     if existing is None:
         return out
-    done = existing.filter(F.col("title") == F.lit(WELCOME_TITLE)).select("school_id").distinct()
+    done = existing.filter(F.col("title") == F.lit(title)).select("school_id").distinct()
     return out.join(done, "school_id", "left_anti")
 
 
 ONBOARD_TARGETS = ["categories", "items", "exam_periods", "timetable_periods", "timetable_subjects", "teaching_setup", "notifications"]
 
 
-def onboard_schools(schools: DataFrame, state: dict[str, DataFrame] | None = None, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def onboard_schools(schools: DataFrame, state: dict[str, DataFrame] | None = None, as_of: str = DEFAULT_AS_OF,
+                    welcome_title: str = WELCOME_TITLE, welcome_body: str = WELCOME_BODY) -> dict[str, DataFrame]:
     """All defaults a new school needs, per target table; schools already onboarded get none.
 
     ``state`` holds the existing rows of each target (absent means empty).  A
@@ -172,7 +174,7 @@ def onboard_schools(schools: DataFrame, state: dict[str, DataFrame] | None = Non
     year = as_of[:4]
     fresh = schools
     if "notifications" in state:
-        done = state["notifications"].filter(F.col("title") == F.lit(WELCOME_TITLE)).select(F.col("school_id").alias("id")).distinct()
+        done = state["notifications"].filter(F.col("title") == F.lit(welcome_title)).select(F.col("school_id").alias("id")).distinct()
         fresh = schools.join(done, "id", "left_anti")
     acts = seed_activities(fresh, state.get("activities"))
     return {
@@ -182,7 +184,7 @@ def onboard_schools(schools: DataFrame, state: dict[str, DataFrame] | None = Non
         "timetable_periods": seed_day_periods(fresh, state.get("timetable_periods")),
         "timetable_subjects": seed_curriculum(fresh, state.get("timetable_subjects")),
         "teaching_setup": teaching_setup_defaults(fresh, year, state.get("teaching_setup")),
-        "notifications": welcome_notifications(fresh, as_of, state.get("notifications")),
+        "notifications": welcome_notifications(fresh, as_of, state.get("notifications"), welcome_title, welcome_body),
     }
 
 
