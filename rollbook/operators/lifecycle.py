@@ -275,6 +275,15 @@ def verify_outcomes(requests: DataFrame, payments: DataFrame, schools: DataFrame
     )
 
 
+def verification_notices(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """One success notification per successful verify request, created at the request's clock."""
+    ok = outcomes.filter("ok").join(requests.select("seq", "requested_at"), "seq")
+    return ok.select(
+        "seq", "payment_id", "school_id", F.lit("success").alias("type"), F.lit(VERIFIED_TITLE).alias("title"),
+        "body", F.col("requested_at").alias("created_at"),
+    )
+
+
 def rejection_notices(requests: DataFrame, payments: DataFrame) -> DataFrame:
     """One error notification per reject request naming an existing payment (no status guard)."""
     pay = payments.select(F.col("id").alias("payment_id"), "school_id")

@@ -287,3 +287,17 @@ def test_teacher_account_keeps_old_hash_and_resets_role(spark):
     found = accounts.lookup_teachers(merged, spark.createDataFrame([("ANN ",), ("bob",)], "username string")).collect()
     assert [(f.requested, f.username) for f in found] == [("ANN ", "ann")]
     assert "password_hash" not in found[0].asDict()
+
+
+def test_verified_school_is_activated_and_notified(spark):
+    tenants = raw(spark, "tenants", [{"id": "s", "plan": "starter", "sub_status": "expired", "sub_expiry": None}])
+    pays = raw(spark, "sub_payments", [
+        {"id": "p1", "school_id": "s", "plan": "term", "status": "pending", "amount": Decimal("12000")},
+    ])
+    clock = dt.datetime(2026, 1, 31, 9, 0)
+    reqs = raw(spark, "payment_reviews", [{"seq": 1, "payment_id": "p1", "action": "verify", "reviewer_id": "r", "requested_at": clock}])
+    school = lifecycle.activated_schools(reqs, pays, tenants).collect()[0]
+    assert (school.plan, school.sub_status, school.sub_expiry) == ("term", "active", dt.datetime(2026, 5, 31, 9, 0))
+    note = lifecycle.verification_notices(lifecycle.verify_outcomes(reqs, pays, tenants), reqs).collect()[0]
+    assert note.title == "✅ Subscription Activated"
+    assert note.body == "Your term plan payment of KES 12000.00 has been verified. Active until 31 May 2026."
