@@ -264,3 +264,32 @@ dated AS (
 SELECT *, ({_PCT10.format(n="CAST((days_present * 2 + half_days) * 100 AS HUGEINT)", d="CAST(total_days * 200 AS HUGEINT)")}) / 10.0 AS attendance_pct
 FROM c
 """
+
+# Length of a payload member that is an array, or a string holding one; null otherwise.
+_ARRAY_LEN = """CASE json_type(payload -> '{k}')
+     WHEN 'ARRAY' THEN json_array_length(payload -> '{k}')
+     WHEN 'VARCHAR' THEN CASE WHEN json_valid(payload ->> '{k}') AND json_type((payload ->> '{k}')::JSON) = 'ARRAY'
+                              THEN json_array_length((payload ->> '{k}')::JSON) END END"""
+
+SNAPSHOT_LEARNER_COUNTS_SQL = f"""
+WITH store AS ({SNAPSHOT_STORE_SQL})
+SELECT t.id AS school_id, coalesce(({_ARRAY_LEN.format(k="edu2_l")}), 0) AS learners
+FROM tenants t LEFT JOIN store s ON s.store_key = t.id
+"""
+
+SNAPSHOT_SUMMARY_SQL = f"""
+WITH store AS ({SNAPSHOT_STORE_SQL})
+SELECT store_key,
+       {_ARRAY_LEN.format(k="edu2_l")} AS learners, {_ARRAY_LEN.format(k="edu2_staff")} AS staff,
+       {_ARRAY_LEN.format(k="edu2_lib_books")} AS books, {_ARRAY_LEN.format(k="edu2_lib_loans")} AS loans,
+       {_ARRAY_LEN.format(k="edu2_events")} AS events,
+       payload ->> '_version' AS version, payload ->> '_pushed' AS pushed
+FROM store
+"""
+
+ASSEMBLE_SECTIONS_SQL = f"""
+WITH store AS ({SNAPSHOT_STORE_SQL}),
+sec AS (SELECT school_id, map(list(section), list(payload)) AS sections, count(*) AS n FROM store WHERE section IS NOT NULL GROUP BY school_id)
+SELECT t.id AS school_id, coalesce(sec.sections, MAP {{}}) AS sections, coalesce(sec.n, 0) AS n_sections
+FROM tenants t LEFT JOIN sec ON sec.school_id = t.id
+"""

@@ -24,6 +24,9 @@ CASES = [
     (reporting.fetch_snapshots, reporting.FETCH_SNAPSHOTS_SQL),
     (reporting.last_push, reporting.LAST_PUSH_SQL),
     (reporting.attendance_by_term, reporting.ATTENDANCE_BY_TERM_SQL),
+    (reporting.snapshot_learner_counts, reporting.SNAPSHOT_LEARNER_COUNTS_SQL),
+    (reporting.snapshot_summary, reporting.SNAPSHOT_SUMMARY_SQL),
+    (reporting.assemble_sections, reporting.ASSEMBLE_SECTIONS_SQL),
 ]
 
 
