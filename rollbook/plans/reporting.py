@@ -105,7 +105,7 @@ WITH s AS (
   SELECT *, {_PCT10.format(n="CAST(round(total_raw * 100) AS HUGEINT)", d="CAST(round(total_max * 100) AS HUGEINT)")} AS pct10 FROM s
 )
 SELECT learner_id, academic_year, term, subject, school_id, total_raw, total_max,
-       pct10 / 10.0 AS percentage, {_BAND.format(p="pct10")} AS band
+       CAST(pct10 / 10.0 AS DECIMAL(8,1)) AS percentage, {_BAND.format(p="pct10")} AS band
 FROM p
 """
 
@@ -158,7 +158,7 @@ c AS (
   FROM once GROUP BY ALL
 )
 SELECT c.learner_id, c.school_id, u.adm, u.name, u.grade, total_days, days_present, days_absent, half_days, days_excused,
-       ({_PCT10.format(n="CAST((days_present * 2 + half_days) * 100 AS HUGEINT)", d="CAST(total_days * 200 AS HUGEINT)")}) / 10.0 AS attendance_pct
+       CAST(({_PCT10.format(n="CAST((days_present * 2 + half_days) * 100 AS HUGEINT)", d="CAST(total_days * 200 AS HUGEINT)")}) / 10.0 AS DECIMAL(4,1)) AS attendance_pct
 FROM c JOIN pupils u ON u.id = c.learner_id
 """
 
@@ -261,7 +261,7 @@ dated AS (
          count(*) FILTER (WHERE status = 'H') AS half_days, count(*) FILTER (WHERE status = 'E') AS days_excused
   FROM dated WHERE term IS NOT NULL GROUP BY ALL
 )
-SELECT *, ({_PCT10.format(n="CAST((days_present * 2 + half_days) * 100 AS HUGEINT)", d="CAST(total_days * 200 AS HUGEINT)")}) / 10.0 AS attendance_pct
+SELECT *, CAST(({_PCT10.format(n="CAST((days_present * 2 + half_days) * 100 AS HUGEINT)", d="CAST(total_days * 200 AS HUGEINT)")}) / 10.0 AS DECIMAL(4,1)) AS attendance_pct
 FROM c
 """
 
