@@ -293,3 +293,8 @@ sec AS (SELECT school_id, map(list(section), list(payload)) AS sections, count(*
 SELECT t.id AS school_id, coalesce(sec.sections, MAP {{}}) AS sections, coalesce(sec.n, 0) AS n_sections
 FROM tenants t LEFT JOIN sec ON sec.school_id = t.id
 """
+
+SECTION_SIZES_SQL = f"""
+WITH store AS ({SNAPSHOT_STORE_SQL})
+SELECT store_key, updated_at, length(json(payload)::VARCHAR) AS payload_chars FROM store
+"""

@@ -27,6 +27,7 @@ CASES = [
     (reporting.snapshot_learner_counts, reporting.SNAPSHOT_LEARNER_COUNTS_SQL),
     (reporting.snapshot_summary, reporting.SNAPSHOT_SUMMARY_SQL),
     (reporting.assemble_sections, reporting.ASSEMBLE_SECTIONS_SQL),
+    (reporting.section_sizes, reporting.SECTION_SIZES_SQL),
 ]
 
 
