@@ -143,3 +143,15 @@ UNION ALL SELECT 'sub_payments', (SELECT count(*) FROM sub_payments WHERE school
 UNION ALL SELECT 'payment_reviews', (SELECT count(*) FROM payment_reviews
   WHERE payment_id IN (SELECT id FROM sub_payments WHERE school_id IN (SELECT id FROM s)))
 """
+
+# Deleting every inactive learner: the rows each table loses (ids counted once).
+CASCADE_DELETE_SQL = """
+WITH gone AS (SELECT DISTINCT id FROM pupils WHERE is_active = false),
+counts AS (
+  SELECT 'learners' AS table_name, 'deleted' AS action, count(*) AS rows FROM gone
+  UNION ALL SELECT 'attendance', 'deleted', count(DISTINCT id) FROM roll_marks WHERE learner_id IN (SELECT id FROM gone)
+  UNION ALL SELECT 'summative_scores', 'deleted', count(DISTINCT id) FROM exam_marks WHERE learner_id IN (SELECT id FROM gone)
+  UNION ALL SELECT 'fee_payments', 'deleted', count(DISTINCT id) FROM fee_receipts WHERE learner_id IN (SELECT id FROM gone)
+)
+SELECT * FROM counts WHERE rows > 0
+"""

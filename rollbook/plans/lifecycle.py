@@ -96,3 +96,43 @@ SELECT p.id, p.school_id, p.plan,
        l.seq IS NOT NULL AS changed
 FROM sub_payments p LEFT JOIN last l ON l.payment_id = p.id
 """
+
+SEED_DAY_PERIODS_SQL = """
+SELECT t.id AS school_id, p.name, p.time_from, p.time_to, p.sort_order, p.is_break
+FROM tenants t, (VALUES
+  ('Period 1', '08:00:00', '08:40:00', 1, false), ('Period 2', '08:40:00', '09:20:00', 2, false),
+  ('Period 3', '09:20:00', '10:00:00', 3, false), ('Break', '10:00:00', '10:20:00', 4, true),
+  ('Period 4', '10:20:00', '11:00:00', 5, false), ('Period 5', '11:00:00', '11:40:00', 6, false),
+  ('Period 6', '11:40:00', '12:20:00', 7, false), ('Lunch', '12:20:00', '13:00:00', 8, true),
+  ('Period 7', '13:00:00', '13:40:00', 9, false), ('Period 8', '13:40:00', '14:20:00', 10, false),
+  ('Period 9', '14:20:00', '15:00:00', 11, false), ('Period 10', '15:00:00', '15:40:00', 12, false)
+) p(name, time_from, time_to, sort_order, is_break)
+"""
+
+SEED_ACTIVITIES_SQL = """
+SELECT t.id AS school_id, 'category' AS kind, c.category, CAST(NULL AS VARCHAR) AS item, c.icon, c.css_class,
+       c.sort_order, CAST(NULL AS BOOLEAN) AS is_custom
+FROM tenants t, (VALUES
+  ('Sports', '⚽', 'badge-sport', 1), ('Clubs and Societies', '🏛️', 'badge-club', 2), ('Leadership', '👑', 'badge-leadership', 3),
+  ('Talent and Arts', '🎨', 'badge-art', 4), ('Environmental', '🌿', 'badge-env', 5), ('Technology', '💻', 'badge-tech', 6)
+) c(category, icon, css_class, sort_order)
+UNION ALL
+SELECT t.id, 'item', i.category, i.item, NULL, NULL, NULL, false
+FROM tenants t, (VALUES
+  ('Sports', 'Football'), ('Sports', 'Volleyball'), ('Sports', 'Basketball'), ('Sports', 'Athletics'), ('Sports', 'Swimming'),
+  ('Sports', 'Handball'), ('Sports', 'Rugby'), ('Sports', 'Badminton'), ('Sports', 'Table Tennis'), ('Sports', 'Chess'),
+  ('Clubs and Societies', 'Debate Club'), ('Clubs and Societies', 'Drama Club'), ('Clubs and Societies', 'Science Club'),
+  ('Clubs and Societies', 'Journalism Club'), ('Clubs and Societies', 'Environmental Club'), ('Clubs and Societies', 'Young Farmers'),
+  ('Clubs and Societies', 'Red Cross'), ('Clubs and Societies', 'Scouts'), ('Clubs and Societies', 'Girl Guides'),
+  ('Leadership', 'Head Boy'), ('Leadership', 'Head Girl'), ('Leadership', 'Deputy Head Boy'), ('Leadership', 'Deputy Head Girl'),
+  ('Leadership', 'Class Captain'), ('Leadership', 'Class Secretary'), ('Leadership', 'Prefect')
+) i(category, item)
+"""
+
+ONBOARD_SCHOOLS_SQL = """
+SELECT t.id AS school_id, n.target, n.rows
+FROM tenants t, (VALUES
+  ('categories', 6), ('items', 26), ('exam_periods', 9), ('timetable_periods', 12), ('timetable_subjects', 12),
+  ('teaching_setup', 1), ('notifications', 1)
+) n(target, rows)
+"""

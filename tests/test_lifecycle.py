@@ -17,6 +17,9 @@ CASES = [
     (lifecycle.seed_curriculum, lifecycle.SEED_CURRICULUM_SQL),
     (lifecycle.reject_payments, lifecycle.REJECT_PAYMENTS_SQL),
     (lifecycle.subscription_reviews, lifecycle.SUBSCRIPTION_REVIEWS_SQL),
+    (lifecycle.seed_day_periods, lifecycle.SEED_DAY_PERIODS_SQL),
+    (lifecycle.seed_activities, lifecycle.SEED_ACTIVITIES_SQL),
+    (lifecycle.onboard_schools, lifecycle.ONBOARD_SCHOOLS_SQL),
 ]
 PLANS = {"starter": 1, "school": 1, "premium": 1, "term": 4}
 
