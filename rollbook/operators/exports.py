@@ -89,8 +89,13 @@ def export_lessons(lessons: DataFrame) -> DataFrame:
     return _doc(per_school.select("school_id", joined_array(F.col("xs")).alias("json"), F.size("xs").alias("entries")), "lessons")
 
 
-def export_attendance(marks: DataFrame) -> DataFrame:
-    """``edu2_att``: date → adm → status; per (date, adm) the latest-created mark wins, then the greatest id."""
+def export_attendance(marks: DataFrame, by_month: bool = False) -> DataFrame:
+    """``edu2_att``: date → adm → status; per (date, adm) the latest-created mark wins, then the greatest id.
+
+    With ``by_month`` the document is split into one part per school and
+    month, with a ``section`` column ``att__<yyyy-MM>`` as sectioned pushes use,
+    so a large school's history never has to fit in one row.
+    """
     once = marks.dropDuplicates(["id"])
     leaf = once.groupBy("school_id", "date", "adm").agg(
         F.max_by("status", F.struct("created_at", "id")).alias("status")
@@ -99,11 +104,16 @@ def export_attendance(marks: DataFrame) -> DataFrame:
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("adm", "status")))).alias("marks"),
         F.count(F.lit(1)).alias("n"),
     )
+    keys = ["school_id", F.concat(F.lit("att__"), F.date_format("date", "yyyy-MM")).alias("section")] if by_month else ["school_id"]
     per_day = per_day.select(
-        "school_id", F.struct(F.date_format("date", "yyyy-MM-dd").alias("k"), F.to_json("marks", _WITH_NULLS).alias("j")).alias("x"), "n"
-    )
-    per_school = per_day.groupBy("school_id").agg(F.array_sort(F.collect_list("x")).alias("xs"), F.sum("n").alias("entries"))
-    return _doc(per_school.select("school_id", joined_object(F.col("xs")).alias("json"), "entries"), "edu2_att")
+        *keys, F.struct(F.date_format("date", "yyyy-MM-dd").alias("k"), F.to_json("marks", _WITH_NULLS).alias("j")).alias("x"), "n"
+    )
+    group = ["school_id", "section"] if by_month else ["school_id"]
+    per_part = per_day.groupBy(*group).agg(F.array_sort(F.collect_list("x")).alias("xs"), F.sum("n").alias("entries"))
+    out = per_part.select(*group, joined_object(F.col("xs")).alias("json"), "entries")
+    if by_month:
+        return out.select("school_id", "section", F.lit("edu2_att").alias("doc_key"), "json", F.col("entries").cast("bigint").alias("entries"))
+    return _doc(out, "edu2_att")
 
 
 def export_scores(scores: DataFrame) -> DataFrame:

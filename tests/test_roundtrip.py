@@ -100,3 +100,18 @@ def test_packed_snapshots_unpack_to_the_same_documents(spark, sf_small):
         want = {(r.school_id, r.doc_key): j.loads(r.json) for r in packing.syncable(docs).collect()}
         got = {(r.school_id, r.doc_key): j.loads(r.json) for r in back.collect() if not r.doc_key.startswith("_")}
         assert got == want
+
+
+def test_attendance_export_by_month_has_the_same_marks(spark, sf_small):
+    import json as j
+
+    from rollbook.operators import exports as ops
+
+    marks = table(spark, sf_small, "roll_marks")
+    whole = {r.school_id: j.loads(r.json) for r in ops.export_attendance(marks).collect()}
+    merged = {}
+    for r in ops.export_attendance(marks, by_month=True).collect():
+        part = j.loads(r.json)
+        assert all(day[:7] == r.section[len("att__"):] for day in part)
+        merged.setdefault(r.school_id, {}).update(part)
+    assert merged == whole
