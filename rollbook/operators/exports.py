@@ -116,27 +116,35 @@ def export_attendance(marks: DataFrame, by_month: bool = False) -> DataFrame:
     return _doc(out, "edu2_att")
 
 
-def export_scores(scores: DataFrame) -> DataFrame:
+def export_scores(scores: DataFrame, by_term: bool = False) -> DataFrame:
     """``edu2_s``: ``adm_t<term>_<period>`` → subject → task → {raw, pct}.
 
     The key carries no year, so per leaf the greatest academic year wins, then
-    the latest update, then the greatest id.
+    the latest update, then the greatest id.  With ``by_term`` the document is
+    split into one part per school and term (section ``scores__t<term>``).
     """
     key = F.concat(F.col("adm"), F.lit("_t"), F.col("term"), F.lit("_"), F.col("exam_period_key"))
-    leaf = scores.select("school_id", key.alias("k"), "subject", "task_name", "academic_year", "updated_at", "id", "raw_score", "percentage").groupBy(
-        "school_id", "k", "subject", "task_name"
+    leaf = scores.select("school_id", "term", key.alias("k"), "subject", "task_name", "academic_year", "updated_at", "id", "raw_score", "percentage").groupBy(
+        "school_id", "term", "k", "subject", "task_name"
     ).agg(
         F.max_by(F.struct(F.col("raw_score").alias("raw"), F.col("percentage").alias("pct")), F.struct("academic_year", "updated_at", "id")).alias("v")
     )
-    per_subject = leaf.groupBy("school_id", "k", "subject").agg(
+    per_subject = leaf.groupBy("school_id", "term", "k", "subject").agg(
         F.map_from_entries(F.collect_list(F.struct("task_name", "v"))).alias("tasks"), F.count(F.lit(1)).alias("n")
     )
-    per_key = per_subject.groupBy("school_id", "k").agg(
+    per_key = per_subject.groupBy("school_id", "term", "k").agg(
         F.map_from_entries(F.collect_list(F.struct("subject", "tasks"))).alias("subjects"), F.sum("n").alias("n")
     )
-    per_key = per_key.select("school_id", F.struct(F.col("k"), F.to_json("subjects", _WITH_NULLS).alias("j")).alias("x"), "n")
-    per_school = per_key.groupBy("school_id").agg(F.array_sort(F.collect_list("x")).alias("xs"), F.sum("n").alias("entries"))
-    return _doc(per_school.select("school_id", joined_object(F.col("xs")).alias("json"), "entries"), "edu2_s")
+    per_key = per_key.select("school_id", "term", F.struct(F.col("k"), F.to_json("subjects", _WITH_NULLS).alias("j")).alias("x"), "n")
+    group = ["school_id", "term"] if by_term else ["school_id"]
+    per_part = per_key.groupBy(*group).agg(F.array_sort(F.collect_list("x")).alias("xs"), F.sum("n").alias("entries"))
+    out = per_part.select(*group, joined_object(F.col("xs")).alias("json"), "entries")
+    if by_term:
+        return out.select(
+            "school_id", F.concat(F.lit("scores__t"), F.col("term")).alias("section"), F.lit("edu2_s").alias("doc_key"),
+            "json", F.col("entries").cast("bigint").alias("entries"),
+        )
+    return _doc(out, "edu2_s")
 
 
 def export_fee_payments(receipts: DataFrame) -> DataFrame:

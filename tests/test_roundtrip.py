@@ -115,3 +115,16 @@ def test_attendance_export_by_month_has_the_same_marks(spark, sf_small):
         assert all(day[:7] == r.section[len("att__"):] for day in part)
         merged.setdefault(r.school_id, {}).update(part)
     assert merged == whole
+
+
+def test_score_export_by_term_has_the_same_leaves(spark, sf_small):
+    import json as j
+
+    from rollbook.operators import exports as ops
+
+    scores = table(spark, sf_small, "exam_marks")
+    whole = {r.school_id: j.loads(r.json) for r in ops.export_scores(scores).collect()}
+    merged = {}
+    for r in ops.export_scores(scores, by_term=True).collect():
+        merged.setdefault(r.school_id, {}).update(j.loads(r.json))
+    assert merged == whole
