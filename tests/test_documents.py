@@ -313,3 +313,44 @@ def test_events(spark, data_root, which):
             want.add((school, pos, _text(e.get("id")), _text(e.get("title")), _date(_text(e.get("date"))), _text(e.get("type")) or "general"))
     got = {tuple(r) for r in jobs.normalize_events(spark, folder).collect()}
     assert got == want
+
+
+def _items_of(folder, key):
+    for (school, k), (v, _) in current_documents(folder).items():
+        if k == key and isinstance(v, list):
+            for pos, e in enumerate(v):
+                yield school, pos, (e if isinstance(e, dict) else {})
+
+
+def _truthy(v):
+    return not _falsy(v)
+
+
+def _int_or(v, default):
+    """``v || default`` read as a number: a truthy value's leading number, else the default."""
+    if not _truthy(v) or isinstance(v, bool):
+        return default
+    if isinstance(v, (int, float)):
+        return int(v)
+    m = re.match(r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))", v) if isinstance(v, str) else None
+    return int(Decimal(m.group(1))) if m else default
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_shelves_books_and_day_periods(spark, data_root, which):
+    dirs = _dirs(data_root)
+    if which >= len(dirs):
+        pytest.skip("no odd tables")
+    folder = dirs[which]
+    shelves = {(s, p, _text(e.get("id")), _text(e.get("name")), _text(e.get("colour")) or "#1b4332",
+                _int_or(e.get("loanDays"), 14))
+               for s, p, e in _items_of(folder, "edu2_lib_shelves")}
+    assert {tuple(r) for r in jobs.normalize_shelves(spark, folder).collect()} == shelves
+    books = {(s, p, _text(e.get("id")), _text(e.get("title")), _text(e.get("accessionNo")) or _text(e.get("accession")),
+              _int_or(e.get("copies"), 1))
+             for s, p, e in _items_of(folder, "edu2_lib_books")}
+    got = {(r.school_id, r.position, r.book_key, r.title, r.accession_no, r.copies) for r in jobs.normalize_books(spark, folder).collect()}
+    assert got == books
+    periods = {(s, p, _text(e.get("id")), _text(e.get("name")), _text(e.get("timeFrom")), _text(e.get("timeTo")), _truthy(e.get("isBreak")))
+               for s, p, e in _items_of(folder, "edu2_tt_periods")}
+    assert {tuple(r) for r in jobs.normalize_timetable_periods(spark, folder).collect()} == periods
