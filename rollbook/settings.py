@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,35 +43,24 @@ def build_session(master: str | None = None, app: str = "rollbook", partitions:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and written intermediate tables.
+    """Shared folder for checkpoints and written intermediate tables, as the URI Spark was given.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).  Only
+    Reads the context's checkpoint directory or ``spark.checkpoint.dir``.  Only
     a local-mode session without one gets a fresh private folder; a cluster
     session without a shared folder is an error, because a machine-local path
     would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="rollbook-ckpt-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the shared checkpoint root that no earlier run used."""
-    root = checkpoint_root(spark)
-    base = os.path.join(root, "rollbook-work")
-    if "://" not in root:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
-
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """A path under the shared checkpoint root that no earlier run used; Spark's writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
