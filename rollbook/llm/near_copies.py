@@ -14,6 +14,7 @@ more than its size and is never written out as pairs.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.staging import connected_components, staged
+from rollbook.llm.staging import connected_components, sent_if_small, staged
 from rollbook.llm.texts import shingle_set
 
 #: Shingles compared in one task, about: blocks of a cluster hold half as many.
-BLOCK_SHINGLES = 8_000_000
+BLOCK_SHINGLES = 2_000_000
+
+#: Hash ranges in which shingles are counted, a power of two.  Passages shared by many documents must
+#: stand out against the shingles that fall into one range by chance, or they connect unlike documents.
+COUNTERS = 1 << 24
 
-_COUNTERS = 1 << 18
 _PARTS = 32
 
 
@@ -41,23 +45,28 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
+
+
+def _summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sums of two-byte counts, which stop at their maximum."""
+    return a + np.minimum(b, np.iinfo(np.uint16).max - a)
+
+
 def _shingle_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
-    """In how many documents the shingles of each of many hash ranges occur, over the whole table."""
+    """In how many documents the shingles of each hash range occur, over the whole table."""
 
     def count(batches: Iterator) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(_COUNTERS, dtype=np.int64)
+        counts = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(counts, _counter(shingle_set(text, shingle_words)), 1)
-        yield pd.DataFrame({"counts": [counts.tobytes()]})
+                counts[_counter(shingle_set(text, shingle_words))] += 1
+        yield pd.DataFrame({"counts": [zlib.compress(np.minimum(counts, np.iinfo(np.uint16).max).astype(np.uint16).tobytes(), 1)]})
 
     counted = documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "counts binary")
-    sums = counted.rdd.map(lambda row: np.frombuffer(row["counts"], dtype=np.int64))
-    return sums.treeAggregate(np.zeros(_COUNTERS, dtype=np.int64), np.add, np.add)
-
-
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(46)).astype(np.int64)
+    sums = counted.rdd.map(lambda row: np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint16))
+    return sums.treeAggregate(np.zeros(COUNTERS, dtype=np.uint16), _summed, _summed, depth=3)
 
 
 def _indexed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -76,7 +85,7 @@ def _indexed(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "prefix"])
 
     text = F.col("text").cast("binary")
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), index(text).alias("i")).select("doc_id", "text_key", "i.*")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.inline(F.array(index(text))))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -121,11 +130,11 @@ def _links(documents: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_w
     blocks = placed.groupBy("component").agg((F.floor(2 * F.sum("n_shingles") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"))
     own = F.pmod(F.hash("doc_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    grouped = (
-        texts.join(placed.join(blocks, "component").withColumn("pair", F.explode(pairs)), ["doc_id", "text_key"])
-        .groupBy("component", "pair.i", "pair.j")
+    members = staged(
+        placed.join(blocks, "component").select("component", "doc_id", "text_key", F.inline(pairs)), "cluster-members"
     )
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    grouped = texts.join(sent_if_small(members), ["doc_id", "text_key"]).groupBy("component", "i", "j")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
@@ -159,8 +168,9 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     prefixes = rows.join(sets.select("doc_id", "text_key", "set_key"), ["doc_id", "text_key", "set_key"], "left_semi").select(
         "doc_id", F.explode("prefix").alias("shingle")
     )
-    shared = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    meetings = prefixes.join(shared, "shingle").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
+    ends = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    shared = staged(ends.where("least < most").select("shingle", "least"), "shared-shingles")
+    meetings = prefixes.join(sent_if_small(shared), "shingle").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
     clusters = connected_components(meetings)
     groups = connected_components(_links(documents, sets, clusters, shingle_words, percent))
     named = sets.join(groups, sets["doc_id"] == groups["node"], "left").select(

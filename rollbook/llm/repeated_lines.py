@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.staging import connected_components, staged
+from rollbook.llm.staging import connected_components, sent_if_small, staged
 
 #: Edits (characters changed, added or missing) between lines that count as equal.
 EDITS = 2
@@ -117,13 +117,15 @@ def line_groups(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_
     linked.  Lines without links are left out.
     """
     keys = lines.where(F.length("line") >= least_length).select("id", F.inline(_keys("line", edits)))
-    hubs = (
+    hubs = staged(
         keys.groupBy("key").agg(F.min(F.when(F.col("indexed"), F.col("id"))).alias("hub"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("hub is not null and low < high").select("key", "hub")
+        .where("hub is not null and low < high").select("key", "hub"),
+        "line-hubs",
     )
-    met = staged(keys.join(hubs, "key").distinct(), "line-keys")
+    met = staged(keys.join(sent_if_small(hubs), "key").distinct(), "line-keys")
+    ids = sent_if_small(staged(met.select("id").distinct(), "line-ids"))
     texts = staged(
-        lines.join(met.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", "line", _letter_counts("line").alias("letters")),
+        lines.join(ids, "id", "left_semi").dropDuplicates(["id"]).select("id", "line", _letter_counts("line").alias("letters")),
         "line-texts",
     )
     with_hub = met.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rollbook.settings import checkpoint_root, new_work_dir
 
+#: Rows of a few numbers each that a join may send to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
@@ -19,6 +22,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A table of narrow rows, marked for broadcast if it has at most ``BROADCAST_ROWS``; larger ones are joined by shuffle."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b); a component is named by its least node.
 
