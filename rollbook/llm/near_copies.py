@@ -30,8 +30,7 @@ BLOCK_SHINGLES = 2_000_000
 
 #: Hash ranges in which shingles are counted, a power of two.  Passages shared by many documents must
 #: stand out against the shingles that fall into one range by chance, or they connect unlike documents.
-COUNTERS = 1 << 24
-
+COUNTERS = 1 << 22
 _PARTS = 32
 
 
