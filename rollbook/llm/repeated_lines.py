@@ -24,7 +24,7 @@ EDITS = 2
 LEAST_LENGTH = 24
 
 # Their counts tell most different lines apart without comparing them.
-_LETTERS = "etaoinshrdlu"
+_LETTERS = "etaoinshrdlucmfwypvbgk ."
 
 
 def _keys(line: str, edits: int) -> Column:
@@ -97,7 +97,7 @@ def _compared(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """The pairs (a, b) of line ids whose lines are within ``edits`` edits."""
     first = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("letters").alias("letters_a"))
     second = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("letters").alias("letters_b"))
-    both = pairs.join(first, "a").join(second, "b").where(_letters_apart("letters_a", "letters_b") <= 2 * edits)
+    both = pairs.join(first, "a").join(second, "b").where(_letters_apart("letters_a", "letters_b") <= edits)
     return within_edits(both, "line_a", "line_b", edits).select("a", "b")
 
 
@@ -106,7 +106,9 @@ def _letter_counts(line: str) -> Column:
 
 
 def _letters_apart(a: str, b: str) -> Column:
-    return sum((F.abs(F.col(a)[i] - F.col(b)[i]) for i in range(len(_LETTERS))), F.lit(0))
+    """The least edits between lines with these letter counts, as an edit adds one letter and takes one away at most."""
+    more = [F.greatest(F.col(x)[i] - F.col(y)[i], F.lit(0)) for x, y in ((a, b), (b, a)) for i in range(len(_LETTERS))]
+    return F.greatest(sum(more[: len(_LETTERS)], F.lit(0)), sum(more[len(_LETTERS) :], F.lit(0)))
 
 
 def line_groups(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
@@ -139,7 +141,7 @@ def line_groups(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_
     open_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     members = staged(members.join(open_keys, "key", "left_semi"), "line-members")
     a, b = members.where("indexed").alias("a"), members.alias("b")
-    apart = (F.col("a.component") != F.col("b.component")) & (_letters_apart("a.letters", "b.letters") <= 2 * edits)
+    apart = (F.col("a.component") != F.col("b.component")) & (_letters_apart("a.letters", "b.letters") <= edits)
     others = a.join(b, (F.col("a.key") == F.col("b.key")) & apart).select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
     return connected_components(links.unionByName(_compared(others, texts, edits))).select(F.col("node").alias("id"), F.col("component").alias("group"))
 
