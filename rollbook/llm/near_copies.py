@@ -30,7 +30,7 @@ BLOCK_SHINGLES = 2_000_000
 
 #: Hash ranges in which shingles are counted, a power of two.  Passages shared by many documents must
 #: stand out against the shingles that fall into one range by chance, or they connect unlike documents.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 24
 _PARTS = 32
 
 
@@ -48,9 +48,17 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
 
 
-def _summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Sums of two-byte counts, which stop at their maximum."""
-    return a + np.minimum(b, np.iinfo(np.uint16).max - a)
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in two bytes each, which stop at their maximum, compressed: most are small."""
+    return zlib.compress(np.minimum(counts, np.iinfo(np.uint16).max).astype(np.uint16).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), dtype=np.uint16) if packed else np.zeros(COUNTERS, dtype=np.uint16)
+
+
+def _summed(a: bytes, b: bytes) -> bytes:
+    return _packed(_unpacked(a).astype(np.uint32) + _unpacked(b)) if a and b else a or b
 
 
 def _shingle_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
@@ -61,11 +69,10 @@ def _shingle_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 counts[_counter(shingle_set(text, shingle_words))] += 1
-        yield pd.DataFrame({"counts": [zlib.compress(np.minimum(counts, np.iinfo(np.uint16).max).astype(np.uint16).tobytes(), 1)]})
+        yield pd.DataFrame({"counts": [_packed(counts)]})
 
     counted = documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "counts binary")
-    sums = counted.rdd.map(lambda row: np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint16))
-    return sums.treeAggregate(np.zeros(COUNTERS, dtype=np.uint16), _summed, _summed, depth=3)
+    return _unpacked(counted.rdd.map(lambda row: bytes(row["counts"])).treeAggregate(b"", _summed, _summed, depth=3))
 
 
 def _indexed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
