@@ -3,7 +3,8 @@
 Two sets that are similar enough share one of the rarest few shingles of
 each.  The join therefore runs in two steps.  First, documents are indexed by
 these shingles alone, which gives clusters outside which nothing can be
-linked.  Then each cluster is compared in blocks of bounded size: candidates
+linked.  Then each cluster is compared among sets of similar size, in blocks
+of bounded size: candidates
 come from a common shingle in the rare prefixes, are dropped when their sizes,
 the places of the common shingle or counts over parts of the hash range show
 that too little can be common, and are compared once.  Pairs already linked by
@@ -14,6 +15,7 @@ more than its size and is never written out as pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -132,15 +134,24 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _links(documents: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(a, b): links that connect the linked sets of each cluster; ``sets`` has one document per set."""
-    placed = clusters.join(sets, clusters["node"] == sets["doc_id"]).select("component", "doc_id", "text_key", "n_shingles")
-    blocks = placed.groupBy("component").agg((F.floor(2 * F.sum("n_shingles") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"))
+    # Sizes of linked sets are at most one level apart.
+    level = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent)))
+    placed = staged(
+        clusters.join(sets, clusters["node"] == sets["doc_id"]).select("component", "doc_id", "text_key", "n_shingles", level.alias("level")),
+        "clustered-sets",
+    )
+    group = ["component", "level"]
+    from_above = placed.withColumn("level", F.col("level") - 1).join(placed.select(*group).distinct(), group, "left_semi")
+    near_in_size = placed.unionByName(from_above)
+    blocks = (
+        near_in_size.groupBy(*group).agg((F.floor(2 * F.sum("n_shingles") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"), F.count("*").alias("n"))
+        .where("n > 1").drop("n")
+    )
     own = F.pmod(F.hash("doc_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    members = staged(
-        placed.join(blocks, "component").select("component", "doc_id", "text_key", F.inline(pairs)), "cluster-members"
-    )
+    members = staged(near_in_size.join(blocks, group).select(*group, "doc_id", "text_key", F.inline(pairs)), "cluster-members")
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    grouped = texts.join(sent_if_small(members), ["doc_id", "text_key"]).groupBy("component", "i", "j")
+    grouped = texts.join(sent_if_small(members), ["doc_id", "text_key"]).groupBy(*group, "i", "j")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
