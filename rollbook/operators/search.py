@@ -3,9 +3,7 @@
 Candidates are found with an equi-join on (trigram) between the exploded
 trigrams of the names and of the search terms, then shared trigrams are
 counted per (term, learner); only pairs sharing at least one trigram are ever
-formed, so no term is compared with every learner.  The search terms are a
-list given by the caller: their trigram table is broadcast when the list is
-short enough to have a known small size, and shuffled otherwise.
+formed, so no term is compared with every learner.
 """
 
 from __future__ import annotations
@@ -15,9 +13,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.trigrams import trigrams
 
-# Search lists up to this many terms are broadcast to every task.
-BROADCAST_TERMS = 10_000
-
 
 def fuzzy_search(rows: DataFrame, key: str, text: str, terms: list[str], threshold: float = 0.3, carry: list[str] | None = None) -> DataFrame:
     """(term, key, carried columns, text, similarity) for every row whose text is at least
@@ -31,8 +26,6 @@ def fuzzy_search(rows: DataFrame, key: str, text: str, terms: list[str], thresho
     q = q.select("term", trigrams(F.col("term")).alias("q_grams"))
     q_sizes = q.select("term", F.size("q_grams").alias("q_n"))
     q_grams = q.select("term", F.explode("q_grams").alias("gram"))
-    if len(terms) <= BROADCAST_TERMS:
-        q_grams = F.broadcast(q_grams)
     r = rows.select(key, *carry, text, trigrams(F.col(text)).alias("r_grams"))
     r_sizes = r.select(key, F.size("r_grams").alias("r_n"))
     r_grams = r.select(key, F.explode("r_grams").alias("gram"))

@@ -301,3 +301,15 @@ def test_verified_school_is_activated_and_notified(spark):
     note = lifecycle.verification_notices(lifecycle.verify_outcomes(reqs, pays, tenants), reqs).collect()[0]
     assert note.title == "✅ Subscription Activated"
     assert note.body == "Your term plan payment of KES 12000.00 has been verified. Active until 31 May 2026."
+
+
+def test_percentages_are_rounded_once(spark):
+    """753.24 of 1004.99 is 74.9499...: rounding the quotient first would lift it to 75.0 and the next band."""
+    from decimal import Decimal
+
+    from rollbook.functions.grading import percent_1dp
+
+    rows = [("753.24", "1004.99", "74.9"), ("1", "8", "12.5"), ("0.05", "100", "0.1"), ("-1", "3", "-33.3"), ("1", "0", None), (None, "5", None)]
+    df = spark.createDataFrame([tuple(r[:2]) for r in rows], "a string, b string")
+    got = df.select(percent_1dp(df["a"].cast("decimal(12,2)"), df["b"].cast("decimal(12,2)")).alias("p")).collect()
+    assert [r["p"] for r in got] == [None if p is None else Decimal(p) for _, _, p in rows]
