@@ -133,6 +133,20 @@ def scope_to_schools(state: dict[str, DataFrame], schools: DataFrame) -> dict[st
     return out
 
 
+def _parents_first(table: str, refs: dict[str, list[tuple[str, str, str]]]) -> list[str]:
+    """``table`` and all tables that deletes cascade to, each after every table it is reached from."""
+    done: dict[str, None] = {}
+
+    def visit(name: str) -> None:
+        for child, _, action in refs.get(name, []):
+            if action == "cascade" and child != name and child not in done:
+                visit(child)
+        done[name] = None
+
+    visit(table)
+    return list(reversed(done))
+
+
 def cascade_delete(
     state: dict[str, DataFrame],
     table: str,
@@ -143,10 +157,12 @@ def cascade_delete(
 
     Cascading references delete the referring rows (and theirs, parents first);
     set-null references blank the column in surviving rows; a refusing
-    reference blocks the whole delete of the requested key it stems from.  Each
-    deleted row carries the requested key (``root``) it descends from, so one
-    blocked request never stops another.  Returns the new tables and a report
-    of (table_name, action, rows) with actions deleted, nulled and refused.
+    reference blocks the whole delete of the requested key it stems from,
+    unless the referring row goes in the same delete.  Each deleted row carries
+    the requested key (``root``) it descends from, so one blocked request never
+    stops another.  Returns the new tables and a report of (table_name, action,
+    rows) with actions deleted, nulled and refused; a row counts once per action,
+    and a deleted one never as nulled.
     """
     refs = {}
     by_declared = {_declared(n, declared): n for n in state}
@@ -160,43 +176,38 @@ def cascade_delete(
     requested = keys.select(F.col("id").alias("_key")).distinct()
     deleted: dict[str, DataFrame] = {table: requested.select(F.col("_key"), F.col("_key").alias("root"))}
     nulls: list[tuple[str, str, DataFrame]] = []
-    blockers: list[DataFrame] = []
-    frontier = [table]
-    while frontier:
-        parent = frontier.pop(0)
-        gone = deleted[parent]
+    blockers: list[tuple[str, DataFrame]] = []
+    for parent in _parents_first(table, refs):
+        gone = deleted[parent].withColumnRenamed("_key", "_pkey")
         for child, column, action in refs.get(parent, []):
             if child == parent:
                 continue
             cdf = state[child]
-            hit = cdf.join(gone.withColumnRenamed("_key", "_pkey"), cdf[column] == F.col("_pkey"), "inner").select(
-                F.col(pk(child)).alias("_key"), "root"
-            )
+            hit = cdf.join(gone, cdf[column] == F.col("_pkey"), "inner").select(F.col(pk(child)).alias("_key"), "root").distinct()
             if action == "cascade":
-                deleted[child] = deleted[child].unionByName(hit) if child in deleted else hit
-                frontier.append(child)
+                deleted[child] = deleted[child].unionByName(hit).distinct() if child in deleted else hit
             elif action == "set_null":
                 nulls.append((child, column, hit))
             else:
-                blockers.append(hit.select("root"))
-    refused = _union(blockers)
+                blockers.append((child, hit))
+    staying = [hit.join(deleted[child], ["_key", "root"], "left_anti") if child in deleted else hit for child, hit in blockers]
+    refused = _union([hit.select("root") for hit in staying])
+    refused_roots = refused.distinct() if refused is not None else requested.select(F.col("_key").alias("root")).limit(0)
     report = []
     new_state = dict(state)
-    spark = keys.sparkSession
-    refused_roots = refused.distinct() if refused is not None else spark.createDataFrame([], "root string")
-    for name, gone in deleted.items():
-        effective = gone.join(refused_roots, "root", "left_anti").select("_key").distinct()
+    effective = {name: gone.join(refused_roots, "root", "left_anti").select("_key").distinct() for name, gone in deleted.items()}
+    for name, gone in effective.items():
         df = state[name]
-        new_state[name] = df.join(effective, df[pk(name)] == effective["_key"], "left_anti")
-        report.append(effective.select(F.lit(name).alias("table_name"), F.lit("deleted").alias("action")))
+        new_state[name] = df.join(gone, df[pk(name)] == gone["_key"], "left_anti")
+        report.append(gone.select(F.lit(name).alias("table_name"), F.lit("deleted").alias("action"), "_key"))
     for child, column, hit in nulls:
-        effective = hit.join(refused_roots, "root", "left_anti").select("_key").distinct()
+        nulled = hit.join(refused_roots, "root", "left_anti").select("_key").distinct()
+        if child in effective:
+            nulled = nulled.join(effective[child], "_key", "left_anti")
         cur = new_state[child]
-        marked = cur.join(effective.withColumn("_null", F.lit(True)), cur[pk(child)] == effective["_key"], "left")
+        marked = cur.join(nulled.withColumn("_null", F.lit(True)), cur[pk(child)] == nulled["_key"], "left")
         new_state[child] = marked.withColumn(column, F.when(F.col("_null"), F.lit(None).cast(cur.schema[column].dataType)).otherwise(F.col(column))).select(*cur.columns)
-        report.append(effective.select(F.lit(child).alias("table_name"), F.lit("nulled").alias("action")))
-    report.append(requested.join(refused_roots.withColumnRenamed("root", "_key"), "_key", "left_semi").select(
-        F.lit(table).alias("table_name"), F.lit("refused").alias("action")
-    ))
-    counts = _union(report).groupBy("table_name", "action").agg(F.count(F.lit(1)).alias("rows"))
+        report.append(nulled.select(F.lit(child).alias("table_name"), F.lit("nulled").alias("action"), "_key"))
+    report.append(refused_roots.select(F.lit(table).alias("table_name"), F.lit("refused").alias("action"), F.col("root").alias("_key")))
+    counts = _union(report).distinct().groupBy("table_name", "action").agg(F.count(F.lit(1)).alias("rows"))
     return new_state, counts

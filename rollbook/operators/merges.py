@@ -33,36 +33,25 @@ def split_by_rules(rows: DataFrame, rules: list[tuple[str, Column]]) -> tuple[Da
     return flagged.filter(F.col("rule").isNull()).drop("rule"), flagged.filter(F.col("rule").isNotNull())
 
 
-def merge_attendance(target: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Marks merged on (school_id, learner_id, date): latest ``created_at`` wins, then the greatest id.
+def merge_attendance(accepted: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accepted marks, attendance, rejects) after ``incoming`` marks join those accepted before.
 
     Marks whose status is not one of the declared codes are rejected and never
-    win.  A mark repeated with the same id counts once.  ``marks`` counts the
-    distinct accepted ids seen for the key, the target's count carried over.
+    win.  Accepted marks are kept by id, the latest row of a repeated one, and
+    attendance is always derived from them: one row per (school_id, learner_id,
+    date) with the latest mark, then the greatest id, and the number of marks.
+    Merging marks again therefore changes nothing.
     """
-    cols = ["id", "adm", "status", "recorded_by", "note", "created_at"]
     valid, rejects = split_by_rules(incoming, [("domain:status", F.col("status").isin(_allowed("attendance", "status")))])
-    fresh = valid.dropDuplicates(["id"]).select(
-        "school_id", "learner_id", "date", *cols, F.lit(1).cast("bigint").alias("marks"), F.array("id").alias("ids")
-    )
-    old = target.select("school_id", "learner_id", "date", *cols, "marks", F.lit(None).cast("array<string>").alias("ids"))
-    both = old.unionByName(fresh)
-    merged = both.groupBy("school_id", "learner_id", "date").agg(
-        F.max_by(F.struct(*cols), F.struct("created_at", "id")).alias("w"),
-        F.sum(F.when(F.col("ids").isNull(), F.col("marks"))).alias("old_marks"),
-        F.array_distinct(F.flatten(F.collect_list("ids"))).alias("new_ids"),
-    )
-    return merged.select(
-        "school_id", "learner_id", "date", *[F.col(f"w.{c}").alias(c) for c in cols],
-        (F.coalesce(F.col("old_marks"), F.lit(0)) + F.size("new_ids")).cast("bigint").alias("marks"),
-    ), rejects
-
-
-def empty_attendance(spark) -> DataFrame:
-    return spark.createDataFrame(
-        [], "school_id string, learner_id string, date date, id string, adm string, status string, "
-            "recorded_by string, note string, created_at timestamp, marks bigint"
+    rest = [c for c in accepted.columns if c not in ("id", "created_at")]
+    marks = (
+        accepted.unionByName(valid.select(*accepted.columns)).groupBy("id")
+        .agg(F.max(F.struct("created_at", *rest)).alias("latest")).select("id", "latest.*").select(*accepted.columns)
     )
+    key = ["school_id", "learner_id", "date"]
+    winner = F.struct("id", "adm", "status", "recorded_by", "note", "created_at")
+    attendance = marks.groupBy(*key).agg(F.max_by(winner, F.struct("created_at", "id")).alias("w"), F.count("*").alias("marks"))
+    return marks, attendance.select(*key, "w.*", "marks"), rejects
 
 
 def merge_fee_payments(target: DataFrame, incoming: DataFrame, learners: DataFrame) -> tuple[DataFrame, DataFrame]:

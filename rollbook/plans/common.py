@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.settings import DEFAULT_AS_OF
+from rollbook.settings import DEFAULT_AS_OF, new_work_dir
+from rollbook.sources.sinks import write_table
 from rollbook.sources.snapshots import current_documents, snapshot_store
 from rollbook.sources.tables import read_table
 
@@ -32,3 +33,16 @@ def store_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
 def documents_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current client documents of every school in ``data_dir``."""
     return current_documents(store_of(spark, data_dir))
+
+
+def saved(spark: SparkSession, output: str | None, **tables: DataFrame) -> DataFrame:
+    """Writes a job's tables as folders under ``output`` and returns the first, read back.
+
+    Without ``output`` they go to a new folder under the shared checkpoint
+    folder.  A table that is already there is an error, never overwritten.
+    """
+    first = next(iter(tables))
+    folder = (output or new_work_dir(spark, first)).rstrip("/")
+    for name, rows in tables.items():
+        write_table(rows, f"{folder}/{name}")
+    return spark.read.schema(tables[first].schema).parquet(f"{folder}/{first}")

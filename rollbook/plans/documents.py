@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import documents as nd
 from rollbook.operators import library, reports
-from rollbook.plans.common import documents_of, table
+from rollbook.plans.common import documents_of, saved, table
 from rollbook.settings import DEFAULT_AS_OF
 
 
@@ -19,8 +19,10 @@ def snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents_of(spark, data_dir)
 
 
-def normalize_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nd.normalize_learners(documents_of(spark, data_dir))[0]
+def normalize_learners(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rows, written with the ``rejects`` that name no known learner or lack a key."""
+    rows, rejects = nd.normalize_learners(documents_of(spark, data_dir))
+    return saved(spark, output, learners=rows, rejects=rejects)
 
 
 def resolve_learner_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,24 +33,30 @@ def normalize_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return nd.normalize_staff(documents_of(spark, data_dir))
 
 
-def normalize_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nd.normalize_attendance(documents_of(spark, data_dir), table(spark, data_dir, "pupils"))[0]
+def normalize_attendance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rows, written with the ``rejects`` that name no known learner or lack a key."""
+    rows, rejects = nd.normalize_attendance(documents_of(spark, data_dir), table(spark, data_dir, "pupils"))
+    return saved(spark, output, attendance=rows, rejects=rejects)
 
 
 def normalize_fee_structure(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return nd.normalize_fee_structure(documents_of(spark, data_dir), as_of)
 
 
-def normalize_fee_payments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return nd.normalize_fee_payments(documents_of(spark, data_dir), table(spark, data_dir, "pupils"), as_of)[0]
+def normalize_fee_payments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """The rows, written with the ``rejects`` that name no known learner or lack a key."""
+    rows, rejects = nd.normalize_fee_payments(documents_of(spark, data_dir), table(spark, data_dir, "pupils"), as_of)
+    return saved(spark, output, fee_payments=rows, rejects=rejects)
 
 
 def normalize_pending_payments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return nd.normalize_pending_payments(documents_of(spark, data_dir), table(spark, data_dir, "pupils"), as_of)
 
 
-def normalize_scores(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return nd.normalize_scores(documents_of(spark, data_dir), table(spark, data_dir, "pupils"), as_of)[0]
+def normalize_scores(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """The rows, written with the ``rejects`` that name no known learner or lack a key."""
+    rows, rejects = nd.normalize_scores(documents_of(spark, data_dir), table(spark, data_dir, "pupils"), as_of)
+    return saved(spark, output, scores=rows, rejects=rejects)
 
 
 def normalize_scores_grade_aware(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -87,8 +95,10 @@ def normalize_timetable_entries(spark: SparkSession, data_dir: str, as_of: str =
     return nd.normalize_timetable_entries(documents_of(spark, data_dir), as_of)
 
 
-def normalize_activities(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return nd.normalize_activities(documents_of(spark, data_dir), table(spark, data_dir, "pupils"), as_of)[0]
+def normalize_activities(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """The rows, written with the ``rejects`` that name no known learner or lack a key."""
+    rows, rejects = nd.normalize_activities(documents_of(spark, data_dir), table(spark, data_dir, "pupils"), as_of)
+    return saved(spark, output, activities=rows, rejects=rejects)
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:

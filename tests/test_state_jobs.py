@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from rollbook import schema
 from rollbook.operators import conform, ingest, integrity, merges
+from rollbook.plans import merges as merge_jobs
 from rollbook.plans import packaging
 from rollbook.plans.common import documents_of, table
 from tests.helpers import spark_rows
@@ -39,6 +41,50 @@ def test_cascade_set_null_and_refuse(spark):
     assert counts[("users", "refused")] == 1 and counts[("users", "deleted")] == 1
 
 
+def test_a_school_goes_with_its_users_and_the_payments_that_name_them(spark):
+    state = {
+        "schools": _table(spark, "schools", [{"id": "s"}, {"id": "t"}]),
+        "users": _table(spark, "users", [{"id": "u1", "school_id": "s"}, {"id": "u2", "school_id": "t"}]),
+        "learners": _table(spark, "learners", [{"id": "a", "school_id": "s"}, {"id": "b", "school_id": "s"}]),
+        "fee_payments": _table(spark, "fee_payments", [
+            {"id": "p1", "school_id": "s", "learner_id": "a", "recorded_by": "u1"},
+            {"id": "p2", "school_id": "s", "learner_id": "b", "recorded_by": "u2"},
+        ]),
+        "library_loans": _table(spark, "library_loans", [{"id": "l1", "school_id": "s", "learner_id": "a"}]),
+    }
+    new, report = integrity.cascade_delete(state, "schools", spark.createDataFrame([("s",), ("t",)], "id string"))
+    # The payment p2 belongs to s but names a user of t, so t has to stay if s is asked for alone or with it.
+    assert [r.id for r in new["schools"].collect()] == ["t"]
+    assert [r.id for r in new["users"].collect()] == ["u2"]
+    assert all(new[name].isEmpty() for name in ("learners", "fee_payments", "library_loans"))
+    assert {(r.table_name, r.action): r.rows for r in report.collect()} == {
+        ("schools", "deleted"): 1, ("schools", "refused"): 1, ("users", "deleted"): 1, ("learners", "deleted"): 2,
+        ("fee_payments", "deleted"): 2, ("library_loans", "deleted"): 1,
+    }
+
+
+def test_merging_marks_again_changes_nothing(spark, tmp_path):
+    def mark(id, status, hour):
+        return {"id": id, "school_id": "s", "learner_id": "a", "adm": "1", "date": dt.date(2026, 2, 3), "status": status,
+                "created_at": dt.datetime(2026, 2, 3, hour)}
+
+    first = _table(spark, "attendance", [mark("m1", "P", 8), mark("m2", "A", 9), mark("m2", "A", 9), mark("m3", "x", 10)])
+    marks, attendance, rejects = merges.merge_attendance(first.limit(0), first)
+    assert [(r.id, r.status, r.marks) for r in attendance.collect()] == [("m2", "A", 2)]
+    assert [(r.id, r.rule) for r in rejects.collect()] == [("m3", "domain:status")]
+    again, repeated, _ = merges.merge_attendance(marks, first)
+    assert spark_rows(repeated) == spark_rows(attendance) and spark_rows(again) == spark_rows(marks)
+    _, later, _ = merges.merge_attendance(marks, _table(spark, "attendance", [mark("m4", "H", 9)]))
+    assert [(r.id, r.marks) for r in later.collect()] == [("m4", 3)]
+
+
+def test_jobs_write_their_tables_and_rejects(spark, sf_tiny, tmp_path):
+    merged = merge_jobs.merge_attendance_marks(spark, sf_tiny, output=str(tmp_path))
+    assert spark_rows(spark.read.parquet(f"{tmp_path}/attendance")) == spark_rows(merged)
+    marks = table(spark, sf_tiny, "roll_marks")
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == marks.where("status is null or status not in ('P', 'A', 'H', 'E')").count()
+
+
 def test_domain_audit_reports_each_bad_value_once(spark):
     tenants = _table(spark, "schools", [{"id": "s1", "plan": "gold", "sub_status": "active"}, {"id": "s2", "plan": None, "sub_status": "Active "}])
     out = {(r.row_id, r.rule, r.value) for r in integrity.check_domains({"tenants": tenants.unionByName(tenants)}, {"tenants": "schools"}).collect()}
