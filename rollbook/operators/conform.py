@@ -20,7 +20,8 @@ from rollbook.settings import DEFAULT_AS_OF
 _COMPLEX = ("array<", "map<", "struct<")
 
 
-def _default(c: schema.Col, as_of: str) -> Column:
+def default_value(c: schema.Col, as_of: str) -> Column:
+    """What an omitted column takes; null where none is declared."""
     if isinstance(c.default, schema.Clock):
         t = F.lit(as_of).cast("timestamp")
         return (t + F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(c.default.days))) if c.default.days else t
@@ -49,7 +50,7 @@ def conform_rows(ops: DataFrame, table: str, as_of: str = DEFAULT_AS_OF) -> tupl
     problems = []
     for c in cols:
         sent = F.map_contains_key(fields, c.name)
-        value = F.when(sent, _cast(fields[c.name], c)).otherwise(_default(c, as_of))
+        value = F.when(sent, _cast(fields[c.name], c)).otherwise(default_value(c, as_of))
         typed.append(value.alias(c.name))
         problems.append(F.when(sent & fields[c.name].isNotNull() & value.isNull(), F.lit(f"type:{c.name}")))
         if not c.nullable:
@@ -70,7 +71,7 @@ def _typed_row(table: str, as_of: str) -> tuple[Column, Column]:
     typed, problems = [], []
     for c in schema.TABLES[table]:
         sent = F.map_contains_key(fields, c.name)
-        value = F.when(sent, _cast(fields[c.name], c)).otherwise(_default(c, as_of))
+        value = F.when(sent, _cast(fields[c.name], c)).otherwise(default_value(c, as_of))
         typed.append(value.alias(c.name))
         problems.append(F.when(sent & fields[c.name].isNotNull() & value.isNull(), F.lit(f"type:{c.name}")))
         if not c.nullable:

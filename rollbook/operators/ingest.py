@@ -1,15 +1,16 @@
 """Full ingestion: every school's current documents into the relational tables.
 
 Each push module normalises one kind of document, maps its rows onto the
-declared columns of its table and merges them into the existing table:
-rows with the same merge key are replaced by the incoming row, other rows are
-kept (an absent document never deletes anything).  Ids written by devices are
+declared columns of its table and merges them into the existing table: a
+stored row with the same merge key takes the columns that the document has and
+keeps all others, its id and creation time among them; other rows stay as they
+are (an absent document never deletes anything).  Ids written by devices are
 only unique within a school, so the merge key is (school, id) unless the
-table has a natural key.  Ids are kept when the
-document supplies one, else derived from the school and the row's natural key
-(or its position in the document), so re-ingesting the same documents gives
-the same ids and the same tables.  One module's rejects never stop another
-module; parents (learners) are normalised before the rows that refer to them.
+documents hold the table's natural key.  A new row has the id its document
+supplies, else one derived from the school and the row's natural key (or its
+position in the document), so re-ingesting the same documents gives the same
+tables.  One module's rejects never stop another module; learners are merged
+first, and the rows that name them are resolved against the merged roster.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from rollbook import schema
 from rollbook.operators import documents as nd
 from rollbook.operators import teacher_docs as td
+from rollbook.operators.conform import default_value
 from rollbook.settings import checkpoint_root
 
 
@@ -49,12 +51,13 @@ def _first(pair):
 MODULES = [
     Module("learners", "learners", lambda d, p, s, a: _first(nd.normalize_learners(d)), {"learner_id": "id"}, ["adm"], ["school_id", "adm"]),
     Module("staff", "staff", lambda d, p, s, a: nd.normalize_staff(d), {"staff_key": "id"}, ["position"]),
-    Module("attendance", "attendance", lambda d, p, s, a: _first(nd.normalize_attendance(d, p)), {}, ["adm", "date"], ["school_id", "adm", "date"], True),
+    Module("attendance", "attendance", lambda d, p, s, a: _first(nd.normalize_attendance(d, p)), {}, ["adm", "date"], ["school_id", "learner_id", "date"], True),
     Module("fee_structure", "fee_structure", lambda d, p, s, a: nd.normalize_fee_structure(d, a), {}, ["academic_year", "term", "sort_order"]),
     Module("fee_payments", "fee_payments", lambda d, p, s, a: _first(nd.normalize_fee_payments(d, p, a)), {"payment_id": "id"}, ["adm", "academic_year", "position"], needs_learner=True),
     Module("pending_payments", "pending_payments", lambda d, p, s, a: nd.normalize_pending_payments(d, p, a), {"payment_id": "id"}, ["position"]),
     Module("scores", "summative_scores", lambda d, p, s, a: _first(nd.normalize_scores(d, p, a)), {},
-           ["adm", "academic_year", "term", "exam_period_key", "subject", "task_name"], needs_learner=True),
+           ["adm", "academic_year", "term", "exam_period_key", "subject", "task_name"],
+           ["school_id", "academic_year", "term", "exam_period_key", "subject", "task_name", "learner_id"], True),
     Module("library_shelves", "library_shelves", lambda d, p, s, a: nd.normalize_shelves(d), {"shelf_key": "id"}, ["position"]),
     Module("library_books", "library_books", lambda d, p, s, a: nd.normalize_books(d), {"book_key": "id", "shelf_key": "shelf_id"}, ["position"]),
     Module("library_loans", "library_loans", lambda d, p, s, a: nd.normalize_loans(d, p, a), {"loan_key": "id", "book_key": "book_id"}, ["position"]),
@@ -69,7 +72,10 @@ MODULES = [
     Module("assessment_log", "cal_entries", lambda d, p, s, a: td.normalize_assessment_log(s, a), {"entry_key": "id"}, ["row_id", "position"]),
     Module("teaching_setup", "tpds_setup", lambda d, p, s, a: td.normalize_teaching_setup(s, a), {}, [], ["school_id"]),
     Module("submitted_docs", "submitted_documents", lambda d, p, s, a: td.normalize_submissions(s, a), {"submission_key": "id"}, ["row_id", "position"]),
-    Module("exam_configs", "exam_configs", lambda d, p, s, a: nd.normalize_exam_configs(d, a), {}, ["config_key", "subject", "sort_order"]),
+    Module("exam_configs", "exam_configs", lambda d, p, s, a: nd.normalize_exam_configs(d, a), {}, ["config_key", "subject", "sort_order"],
+           ["school_id", "academic_year", "term", "exam_period_key", "subject", "task_name"]),
+    Module("exam_periods", "exam_periods", lambda d, p, s, a: nd.normalize_exam_periods(d, a), {}, ["academic_year", "term", "period_key"],
+           ["school_id", "academic_year", "term", "period_key"]),
 ]
 
 
@@ -77,38 +83,60 @@ def _derived_id(table: str, parts: list[str]) -> Column:
     return F.sha2(F.concat_ws("\u0001", F.lit(table), F.col("school_id"), *[F.col(c).cast("string") for c in parts]), 256).substr(1, 32)
 
 
-def to_table_rows(rows: DataFrame, m: Module, columns: list[str], as_of: str) -> DataFrame:
-    """Normalised rows projected onto the table's columns; a missing id is derived."""
-    renamed = rows
-    for src, dst in m.renames.items():
-        if src in renamed.columns:
-            renamed = renamed.withColumnRenamed(src, dst)
+def to_table_rows(rows: DataFrame, m: Module, columns: list[str], as_of: str) -> tuple[DataFrame, list[str]]:
+    """Normalised rows with all of the table's columns, and which of these the documents have.
+
+    Other columns take their declared defaults, a missing id is derived, and
+    ``_place`` orders rows as they stand in their document.
+    """
+    renamed = rows.withColumnsRenamed(m.renames)
+    held = [c for c in columns if c in renamed.columns]
     if "id" not in renamed.columns:
         renamed = renamed.withColumn("id", F.lit(None).cast("string"))
     renamed = renamed.withColumn("id", F.coalesce(F.col("id"), _derived_id(m.table, m.id_from)))
-    now = F.lit(as_of).cast("timestamp")
-    types = {c.name: c.type for c in schema.TABLES[m.table]}
+    declared = {c.name: c for c in schema.TABLES[m.table]}
     out = []
     for c in columns:
-        if c in renamed.columns:
-            out.append(F.col(c).cast(types[c]).alias(c) if c in types else F.col(c))
-        elif c in ("created_at", "updated_at"):
-            out.append(now.alias(c))
+        own, default = declared.get(c), F.lit(None).cast("string")
+        if own:
+            default = default_value(own, as_of)
+        if c not in renamed.columns:
+            out.append(default.alias(c))
+        elif own:
+            value = F.col(c).cast(own.type)
+            out.append((value if own.nullable or own.default is None else F.coalesce(value, default)).alias(c))
         else:
-            out.append(F.lit(None).cast(types.get(c, "string")).alias(c))
-    return renamed.select(*out)
+            out.append(F.col(c))
+    place = next((F.col(c) for c in ("position", "sort_order") if c in renamed.columns), F.lit(0))
+    return renamed.select(*out, place.cast("int").alias("_place")), held
+
+
+def merge_rows(target: DataFrame, incoming: DataFrame, keys: list[str], held: list[str], stamp: Column | None = None) -> DataFrame:
+    """``target`` with the ``held`` columns of incoming rows of the same key, and with incoming rows of new keys.
+
+    A stored row keeps its id, its creation time and every column not held;
+    ``stamp`` becomes the ``updated_at`` of rows that are met.  Of incoming rows
+    with one key the last in its document wins.  Stored rows are never merged
+    with each other, and those with a null in their key stay as they are.
+    """
+    others = [c for c in target.columns if c not in keys]
+    last = F.struct("_place", "id", F.xxhash64(*others))
+    new = incoming.groupBy(*keys).agg(F.max_by(F.struct(*others), last).alias("_new"))
+    both = target.select(*keys, F.struct(*others).alias("_old")).join(new, keys, "full")
+    stored, met = F.col("_old").isNotNull(), F.col("_new").isNotNull()
 
+    def merged(c: str) -> Column:
+        old, sent = F.col("_old")[c], F.col("_new")[c]
+        if c in held and c not in ("id", "created_at"):
+            return F.when(met, sent).otherwise(old)
+        if c == "updated_at" and stamp is not None:
+            return F.when(met, stamp).otherwise(old)
+        return F.when(stored, old).otherwise(sent)
 
-def merge_rows(target: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Target with incoming rows replacing any row of the same key; other rows kept."""
-    cols = target.columns
-    both = target.select(*cols, F.lit(0).alias("_src")).unionByName(incoming.select(*cols, F.lit(1).alias("_src")))
-    others = [c for c in cols if c not in keys]
-    merged = both.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("_src")).alias("w"))
-    return merged.select(*keys, *[F.col(f"w.{c}").alias(c) for c in others]).select(*cols)
+    return both.select(*[F.col(c) if c in keys else merged(c).alias(c) for c in target.columns])
 
 
-def ingest_all(state: dict[str, DataFrame], docs: DataFrame, pupils: DataFrame, teacher_store: DataFrame,
+def ingest_all(state: dict[str, DataFrame], docs: DataFrame, teacher_store: DataFrame,
                empty: Callable[[str], DataFrame], as_of: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """(new state, rejects, report).  ``state`` maps declared table names to current tables;
     a table not in it starts empty (``empty(name)``)."""
@@ -116,14 +144,14 @@ def ingest_all(state: dict[str, DataFrame], docs: DataFrame, pupils: DataFrame,
     checkpoint_root(docs.sparkSession)
     docs = docs.checkpoint()
     teacher_store = teacher_store.checkpoint()
-    pupils = learner_roster(pupils).checkpoint()
+    pupils = None
     new_state = dict(state)
     rejects, report = [], []
     for m in MODULES:
         target = new_state.get(m.table)
         if target is None:
             target = empty(m.table)
-        rows = to_table_rows(m.build(docs, pupils, teacher_store, as_of), m, target.columns, as_of)
+        rows, held = to_table_rows(m.build(docs, pupils, teacher_store, as_of), m, target.columns, as_of)
         bad_cond = F.lit(False)
         for k in m.merge_on:
             bad_cond = bad_cond | F.col(k).isNull()
@@ -131,9 +159,13 @@ def ingest_all(state: dict[str, DataFrame], docs: DataFrame, pupils: DataFrame,
             bad_cond = bad_cond | F.col("learner_id").isNull()
         bad = rows.filter(bad_cond)
         good = rows.filter(~bad_cond)
-        new_state[m.table] = merge_rows(target, good, m.merge_on)
+        stamp = F.lit(as_of).cast("timestamp") if m.table in schema.STAMPED_ON_UPDATE else None
+        new_state[m.table] = merge_rows(target, good, m.merge_on, held, stamp)
+        if m.table == "learners":
+            new_state[m.table] = new_state[m.table].checkpoint()
+            pupils = learner_roster(new_state[m.table])
         rejects.append(bad.select(F.lit(m.name).alias("module"), F.lit(m.table).alias("table_name"), "school_id",
-                                  F.to_json(F.struct(*bad.columns)).alias("row")))
+                                  F.to_json(F.struct(*target.columns)).alias("row")))
         # Report rows: one tagged row per normalised, existing and merged row, summed per module below.
         tag = [F.lit(m.name).alias("module"), F.lit(m.table).alias("table_name")]
         report.append(rows.select(*tag, F.lit(1).alias("normalised"), bad_cond.cast("int").alias("rejected"),

@@ -35,11 +35,12 @@ def conform_change_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 def ingest_school_documents(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per push module: rows normalised and rejected, and the table's size before and after the merge."""
     state = {name: table(spark, data_dir, raw) for name, raw in HELD_TABLES.items()}
-    pupils = state["learners"]
+    # The raw marks hold corrections too; the table has one row per learner and day.
+    state["attendance"] = merges.merge_attendance(state["attendance"].limit(0), state["attendance"])[1].drop("marks")
     store, _ = merges.teacher_store(table(spark, data_dir, "teacher_pushes"))
 
     def empty(name: str) -> DataFrame:
         return spark.createDataFrame([], schema.ddl(name))
 
-    _, _, report = ingest.ingest_all(state, documents_of(spark, data_dir), pupils, store, empty, as_of)
+    _, _, report = ingest.ingest_all(state, documents_of(spark, data_dir), store, empty, as_of)
     return report

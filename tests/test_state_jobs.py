@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from rollbook import schema
 from rollbook.operators import conform, ingest, integrity, merges
 from rollbook.plans import merges as merge_jobs
@@ -115,8 +117,34 @@ def test_ingesting_the_same_documents_twice_changes_nothing(spark, sf_tiny):
     def empty(name):
         return spark.createDataFrame([], schema.ddl(name))
 
-    once, _, _ = ingest.ingest_all(held, docs, held["learners"], store, empty, "2026-12-01 00:00:00")
+    once, _, _ = ingest.ingest_all(held, docs, store, empty, "2026-12-01 00:00:00")
     once = {k: v.checkpoint() for k, v in once.items()}
-    twice, _, _ = ingest.ingest_all(once, docs, held["learners"], store, empty, "2026-12-01 00:00:00")
+    # Stored rows keep what the documents don't have, and nothing loses its learner.
+    before = {r.id: r for r in held["learners"].collect()}
+    after = {r.id: r for r in once["learners"].collect()}
+    assert before.keys() <= after.keys() and all(r.is_active is not None for r in after.values())
+    assert all((after[i].is_active, after[i].created_at, after[i].remarks) == (r.is_active, r.created_at, r.remarks) for i, r in before.items())
+    known = once["attendance"].join(once["learners"], F.col("learner_id") == once["learners"]["id"], "left_semi")
+    assert known.count() >= held["attendance"].join(held["learners"], F.col("learner_id") == held["learners"]["id"], "left_semi").count()
+    key = schema.NATURAL_KEYS["summative_scores"][0]
+    assert once["summative_scores"].groupBy(*key).count().where("count > 1").count() == held["summative_scores"].groupBy(*key).count().where("count > 1").count()
+    assert once["exam_periods"].count() > 0
+    twice, _, _ = ingest.ingest_all(once, docs, store, empty, "2026-12-01 00:00:00")
     for name in ("learners", "attendance", "summative_scores", "fee_payments", "library_books", "staff"):
         assert spark_rows(twice[name]) == spark_rows(once[name]), name
+
+
+def test_merging_rows_keeps_what_was_not_sent(spark):
+    stored = _table(spark, "learners", [
+        {"id": "a", "school_id": "s", "adm": "1", "name": "Old", "remarks": "kept", "is_active": False},
+        {"id": "b", "school_id": "s", "adm": None, "name": "No number"},
+        {"id": "c", "school_id": "s", "adm": None, "name": "Nor here"},
+    ])
+    module = ingest.MODULES[0]
+    sent = spark.createDataFrame([("s", "1", "x", "First", 0), ("s", "1", "y", "Last", 1), ("s", "2", None, "New", 2)],
+                                 "school_id string, adm string, learner_id string, name string, position int")
+    rows, held = ingest.to_table_rows(sent, module, stored.columns, "2026-12-01 00:00:00")
+    merged = {r.name: r for r in ingest.merge_rows(stored, rows, module.merge_on, held).collect()}
+    assert merged.keys() == {"Last", "No number", "Nor here", "New"}
+    assert (merged["Last"].id, merged["Last"].remarks, merged["Last"].is_active) == ("a", "kept", False)
+    assert merged["New"].id and merged["New"].is_active and merged["New"].created_at
