@@ -23,7 +23,9 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_row_functions_or_cartesian_joins(spark, sf_tiny, job):
+def test_no_row_functions_or_cartesian_joins(spark, sf_tiny, job, monkeypatch):
+    # A written table's plan is only a scan; look at the plan that is about to be written.
+    monkeypatch.setattr(merges, "saved", lambda spark, output, **tables: next(iter(tables.values())))
     plan = _plan(job(spark, sf_tiny))
     assert not [n for n in BAD_NODES if n in plan]
 
