@@ -71,6 +71,16 @@ RAW_SCHEMAS: dict[str, str] = {
         "seq bigint, payment_id string, action string, reviewer_id string, reason string, "
         "requested_at timestamp"
     ),
+    "parent_payments": (
+        "id string, school_id string, learner_id string, adm string, learner_name string, grade string, "
+        "amount decimal(10,2), term string, academic_year string, mode string, txn_ref string, "
+        "pay_phone string, status string, submitted_at timestamp, reviewed_at timestamp, "
+        "reviewed_by string, rejection_note string"
+    ),
+    "parent_reviews": (
+        "seq bigint, payment_id string, action string, reviewer_id string, note string, "
+        "requested_at timestamp"
+    ),
 }
 
 

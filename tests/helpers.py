@@ -8,11 +8,12 @@ import json
 import os
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 TABLES = [
     "tenants", "pupils", "roll_marks", "exam_marks", "fee_items", "fee_receipts", "lesson_plans",
     "snapshot_pushes", "change_log", "teacher_pushes", "sub_payments", "payment_reviews",
+    "parent_payments", "parent_reviews",
 ]
 
 
@@ -27,6 +28,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, float):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from rollbook.plans import reporting
+from rollbook.plans import parent_payments, reporting, results
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -28,6 +28,9 @@ CASES = [
     (reporting.snapshot_summary, reporting.SNAPSHOT_SUMMARY_SQL),
     (reporting.assemble_sections, reporting.ASSEMBLE_SECTIONS_SQL),
     (reporting.section_sizes, reporting.SECTION_SIZES_SQL),
+    (results.learner_report_cards, results.LEARNER_REPORT_CARDS_SQL),
+    (results.county_results, results.COUNTY_RESULTS_SQL),
+    (parent_payments.reused_payment_codes, parent_payments.REUSED_PAYMENT_CODES_SQL),
 ]
 
 
