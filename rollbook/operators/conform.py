@@ -88,13 +88,13 @@ def conform_change_rows(log: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[Dat
     not declare are rejected as 'unknown table'.
     """
     ops = operations(queued_records(log)).filter(F.col("type") == F.lit("upsert"))
-    row, problems = None, None
-    for table in schema.TABLES:
-        r, p = _typed_row(table, as_of)
+    # Only tables that the queue names are compiled; there are at most as many as declared.
+    named = ops.filter(F.col("table_name").isin(*schema.TABLES)).select("table_name").distinct().collect()
+    row, problems = F.lit(None).cast("string"), F.array(F.lit("unknown table"))
+    for table in sorted(r["table_name"] for r in named):
         hit = F.col("table_name") == F.lit(table)
-        row = F.when(hit, r) if row is None else row.when(hit, r)
-        problems = F.when(hit, p) if problems is None else problems.when(hit, p)
-    problems = problems.otherwise(F.array(F.lit("unknown table")))
+        typed, broken = _typed_row(table, as_of)
+        row, problems = F.when(hit, typed).otherwise(row), F.when(hit, broken).otherwise(problems)
     checked = ops.select(
         "table_name", "seq", "idx", F.col("school_id").alias("record_school"), "fields",
         row.alias("row"), problems.alias("_problems"),
