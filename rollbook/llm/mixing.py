@@ -10,6 +10,8 @@ to the rest of its budget.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,7 +29,8 @@ DOMAINS = {
     **{f"src{i}": "books" for i in range(15, 20)},
 }
 
-#: Shares of a parent's tokens, by path.  Nodes without one share the rest by size.
+#: Shares of a parent's tokens, by path.  Nodes without one share the rest by size; if these shares leave
+#: no rest, such nodes keep their part by size and the others divide what is left.
 WEIGHTS = {
     "web": 0.6, "reference": 0.2, "books": 0.2,
     **{f"{domain}/{lang}": share for domain in ("web", "reference", "books") for lang, share in (("en", 0.55), ("de", 0.17), ("fr", 0.17), ("es", 0.11))},
@@ -42,15 +45,38 @@ def _lookup(values: Mapping[str, object], key: Column) -> Column:
     return F.create_map(*pairs)[key] if pairs else F.lit(None)
 
 
+def _rests(weights: Mapping[str, float]) -> dict[str, float]:
+    """What the given weights leave of each parent, by its path; nothing where only rounding leaves a trace."""
+    given = defaultdict(list)
+    for path, weight in weights.items():
+        given["/".join(path.split("/", len(LEVELS) - 1)[:-1])].append(weight)
+    rests = {parent: 1 - math.fsum(own) for parent, own in given.items()}
+    return {parent: rest if rest > 1e-9 else 0.0 for parent, rest in rests.items()}
+
+
 def _with_weights(nodes: DataFrame, parents: list[str], path: list[str], weights: Mapping[str, float]) -> DataFrame:
-    """Adds each node's share of its parent: as given, else a part by size of what its siblings leave."""
+    """Adds each node's share of its parent.
+
+    Nodes without a given weight divide by size what the given weights leave,
+    or, if these leave nothing, the part that such nodes have of all tokens
+    wanted.  The given weights are scaled to what remains, so only a weight of
+    0 leaves a node out.
+    """
     siblings = Window.partitionBy(F.lit(0), *parents)
-    given = _lookup(weights, F.concat_ws("/", *path)).cast("double")
-    rest = F.greatest(1 - F.coalesce(F.sum("_given").over(siblings), F.lit(0.0)), F.lit(0.0))
-    free = F.when(F.col("_given").isNull(), F.col("tokens"))
-    return nodes.withColumn("_given", given).withColumn(
-        "weight", F.coalesce("_given", rest * F.try_divide(F.col("tokens"), F.sum(free).over(siblings)), F.lit(0.0))
-    ).drop("_given")
+    rest = F.coalesce(_lookup(_rests(weights), F.concat_ws("/", *parents)), F.lit(1.0))
+    free = F.sum(F.when(F.col("_given").isNull(), F.col("tokens"))).over(siblings)
+    wanted = F.sum(F.when(F.coalesce("_given", F.lit(1.0)) > 0, F.col("tokens"))).over(siblings)
+    by_size = F.coalesce(F.try_divide(free, wanted), F.lit(0.0))
+    return (
+        nodes.withColumn("_given", _lookup(weights, F.concat_ws("/", *path)).cast("double"))
+        .withColumn("_free", F.when(rest > 0, rest).otherwise(by_size))
+        .withColumn("weight", F.coalesce(
+            F.when(F.col("_given").isNull(), F.col("_free") * F.try_divide(F.col("tokens"), free))
+            .otherwise((1 - F.col("_free")) * F.try_divide(F.col("_given"), F.sum("_given").over(siblings))),
+            F.lit(0.0),
+        ))
+        .drop("_given", "_free")
+    )
 
 
 def _fill(nodes: DataFrame, parents: list[str]) -> DataFrame:
@@ -83,8 +109,8 @@ def source_budgets(
 
     ``sources`` holds one row per domain, language and source with its
     ``tokens``.  Without a ``budget``, as many tokens as there are.  Sources
-    with weight 0 or without tokens are left out.  Works on one small row per
-    source.
+    with weight 0 or without tokens are left out; all others get a token at
+    least.  Works on one small row per source.
     """
     nodes = _with_weights(sources.select(*LEVELS, F.col("tokens").cast("double")), LEVELS[:2], LEVELS, weights)
     leaves = nodes.withColumn("room", F.when(F.col("weight") > 0, max_epochs * F.col("tokens")).otherwise(0.0))
@@ -98,7 +124,8 @@ def source_budgets(
     filled = _fill(branches[0].withColumn("budget", F.least(wanted, F.sum("room").over(everything))), [])
     for depth in (1, 2):
         filled = _fill(branches[depth].join(filled.select(*LEVELS[:depth], "budget"), LEVELS[:depth]), LEVELS[:depth])
-    return filled.select(*LEVELS, F.col("tokens").cast("long"), F.round("budget").cast("long").alias("budget"))
+    whole = F.greatest(F.round("budget"), F.signum("budget")).cast("long")
+    return filled.select(*LEVELS, F.col("tokens").cast("long"), whole.alias("budget"))
 
 
 def mix_sources(

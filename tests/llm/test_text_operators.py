@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.chats import maximal_conversations, render_conversations
 from rollbook.llm.decontamination import find_benchmark_passages
 from rollbook.llm.licenses import NOTICES, PHRASES, find_notices
-from rollbook.llm.mixing import mix_sources, source_budgets
+from rollbook.llm.mixing import WEIGHTS, mix_sources, source_budgets
 from rollbook.llm.near_copies import group_near_copies
 from rollbook.llm.nearest import top_by_inner_product
 from rollbook.llm.repeated_lines import drop_repeated_lines, repeated_lines, within_edits
@@ -132,6 +132,21 @@ def test_mix_reaches_budgets_by_whole_epochs_and_a_prefix(documents):
     assert mix_sources(texts.limit(0)).count() == 0
 
 
+def test_only_a_weight_of_zero_leaves_a_source_out(spark):
+    """All domains and languages with a default weight are there, besides null and unknown ones."""
+    sources, langs = ["src0", "src12", "src17", "shop", None], ["en", "de", "fr", "es", "pt", None]
+    leaves = [(lang, source) for source in sources for lang in langs]
+    rows = [(i, "ten words of text " * 5, *leaves[i % 30], None) for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, "word", "en", "tiny", None)], DOCUMENTS)
+    mixed = [(r["domain"], r["lang"], r["source"]) for r in mix_sources(docs).collect()]
+    assert {m[1:] for m in mixed} == {*leaves, ("en", "tiny")}
+    # Two sources of five have no known domain; the known ones divide the rest 3 : 1 : 1.
+    counts = {d: sum(m[0] == d for m in mixed) for d in ("other", "web", "reference", "books")}
+    assert all(abs(counts[d] - n) <= 12 for d, n in {"other": 240, "web": 216, "reference": 72, "books": 72}.items())
+    mixed = mix_sources(docs, WEIGHTS | {"other": 0.0, "web/pt": 0.0}).collect()
+    assert {(r["lang"], r["source"]) for r in mixed} == {(a, b) for a, b in leaves if b in sources[:3] and (a, b) != ("pt", "src0")}
+
+
 def test_license_names_and_notices(spark):
     apart = NOTICES[0].words.replace("free of charge", "totally free of any charge")
     texts = [
