@@ -12,16 +12,18 @@ compared again, so a line with thousands of variants isn't paired with each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.staging import connected_components, sent_if_small, staged
 
-#: Edits (characters changed, added or missing) between lines that count as equal.
+#: Most edits (characters changed, added or missing) between lines that count as equal.
 EDITS = 2
 
-#: Shorter lines must be equal in every character.
-LEAST_LENGTH = 24
+#: Characters that lines must have for each edit; those with fewer must be equal in every character.
+LENGTH_PER_EDIT = 12
 
 # Their counts tell most different lines apart without comparing them.
 _LETTERS = "etaoinshrdlucmfwypvbgk ."
@@ -111,14 +113,9 @@ def _letters_apart(a: str, b: str) -> Column:
     return F.greatest(sum(more[: len(_LETTERS)], F.lit(0)), sum(more[len(_LETTERS) :], F.lit(0)))
 
 
-def line_groups(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
-    """(id, group): for lines (id, line) that are like others, the least id of the lines that links connect.
-
-    ``id`` must be a number that equal lines share.  Lines are linked when at
-    most ``edits`` edits apart; lines shorter than ``least_length`` aren't
-    linked.  Lines without links are left out.
-    """
-    keys = lines.where(F.length("line") >= least_length).select("id", F.inline(_keys("line", edits)))
+def _links(lines: DataFrame, edits: int) -> DataFrame:
+    """(a, b): links that connect all lines (id, line) at most ``edits`` edits apart."""
+    keys = lines.select("id", F.inline(_keys("line", edits)))
     hubs = staged(
         keys.groupBy("key").agg(F.min(F.when(F.col("indexed"), F.col("id"))).alias("hub"), F.min("id").alias("low"), F.max("id").alias("high"))
         .where("hub is not null and low < high").select("key", "hub"),
@@ -143,10 +140,28 @@ def line_groups(lines: DataFrame, edits: int = EDITS, least_length: int = LEAST_
     a, b = members.where("indexed").alias("a"), members.alias("b")
     apart = (F.col("a.component") != F.col("b.component")) & (_letters_apart("a.letters", "b.letters") <= edits)
     others = a.join(b, (F.col("a.key") == F.col("b.key")) & apart).select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
-    return connected_components(links.unionByName(_compared(others, texts, edits))).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    return links.unionByName(_compared(others, texts, edits))
 
 
-def repeated_lines(documents: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
+def line_groups(lines: DataFrame, edits: int = EDITS, length_per_edit: int = LENGTH_PER_EDIT) -> DataFrame:
+    """(id, group): for lines (id, line) that are like others, the least id of the lines that links connect.
+
+    ``id`` must be a number that equal lines share.  Lines are linked when at
+    most ``edits`` edits apart, and at most one for every ``length_per_edit``
+    characters of the shorter line.  Lines without links are left out.
+    """
+    size, links = F.length("line"), []
+    for allowed in range(min(1, edits), edits + 1):
+        own = lines.where(size >= allowed * length_per_edit)
+        if allowed < edits:
+            # Longer lines may have more edits and are only needed here as partners of shorter ones.
+            own = own.where(size < (allowed + 1) * length_per_edit + allowed)
+        links.append(_links(own, allowed))
+    groups = connected_components(reduce(DataFrame.unionByName, links))
+    return groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
+
+
+def repeated_lines(documents: DataFrame, edits: int = EDITS, length_per_edit: int = LENGTH_PER_EDIT) -> DataFrame:
     """(doc_id, text_key, n_lines, repeated): for each text, the numbers of the lines that repeat an earlier one.
 
     Of lines that are alike, the one in the document with the least id stays,
@@ -157,7 +172,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least_length: int =
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
     lines = texts.select("doc_id", "text_key", "number", F.when(F.col("line") != "", F.xxhash64("line")).alias("id"), "line")
-    groups = staged(line_groups(lines.where("id is not null").select("id", "line"), edits, least_length), "line-groups")
+    groups = staged(line_groups(lines.where("id is not null").select("id", "line"), edits, length_per_edit), "line-groups")
     placed = lines.drop("line").join(groups, "id", "left").select(
         "doc_id", "text_key", "number", F.coalesce("group", "id").alias("group"), F.struct("doc_id", "number", "text_key").alias("place")
     )
@@ -169,9 +184,9 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS, least_length: int =
     )
 
 
-def drop_repeated_lines(documents: DataFrame, edits: int = EDITS, least_length: int = LEAST_LENGTH) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, edits: int = EDITS, length_per_edit: int = LENGTH_PER_EDIT) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones; see :func:`repeated_lines`.  All rows and columns stay."""
-    found = repeated_lines(documents, edits, least_length).where("size(repeated) > 0").select(
+    found = repeated_lines(documents, edits, length_per_edit).where("size(repeated) > 0").select(
         F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("repeated").alias("_repeated")
     )
     same = documents["doc_id"].eqNullSafe(F.col("_doc_id")) & (F.xxhash64(documents["text"]) == F.col("_text_key"))

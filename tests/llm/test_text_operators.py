@@ -240,6 +240,17 @@ def test_repeated_lines(spark):
     }
 
 
+def test_short_lines_may_have_fewer_edits(spark):
+    pairs = [
+        ("copper kettle boils", "coper kettle boils", True), ("silver spoons shine", "silvr spoon shine", False),
+        ("the green river runs far", "the green river runs fa", True), ("my brown horse eats hay.", "my brawn horse eats hay", False),
+        ("we saw nine ships at sea", "we sow nine chips at sea", True), ("dogs bark up", "dogs bark u", False), ("kind uncle z", "kind uncle q", True),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(t for a, b, _ in pairs for t in (a, b))], "doc_id long, text string")
+    repeated = {r["doc_id"] for r in repeated_lines(docs).collect() if r["repeated"]}
+    assert repeated == {2 * i + 1 for i, (_, _, alike) in enumerate(pairs) if alike}
+
+
 def test_urls_are_judged_by_the_lists_of_their_day(spark):
     changes = [
         ("bad.example", "spam", "add", 10), ("bad.example", "spam", "add", 12), ("bad.example", "spam", "remove", 20), ("bad.example", "spam", "add", 30),
