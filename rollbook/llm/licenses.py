@@ -92,15 +92,16 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice]) -> DataFrame:
 
     key = ["_row", "_kept", "n_words", "notice", "label", "pairs", "share", "slack"]
     diagonals = votes.groupBy(*key, (F.col("_at") - F.col("place")).alias("_diagonal")).agg(
-        F.count("notice").alias("_votes"), F.min("_at").alias("_first"), F.max("_at").alias("_last")
+        F.collect_set("place").alias("_places"), F.min("_at").alias("_first"), F.max("_at").alias("_last")
     )
     along = Window.partitionBy("_row", "notice").orderBy("_diagonal")
     apart = F.coalesce(F.col("_diagonal") - F.lag("_diagonal").over(along) > F.col("slack"), F.lit(False))
     spans = (
         diagonals.withColumn("_apart", apart.cast("int")).withColumn("_span", F.sum("_apart").over(along))
         .groupBy(*key, "_span")
-        .agg(F.sum("_votes").alias("_votes"), F.min("_first").alias("first_word"), (F.max("_last") + 1).alias("last_word"))
-        .withColumn("score", F.least(F.col("_votes") / F.col("pairs"), F.lit(1.0)))
+        .agg(F.collect_list("_places").alias("_places"), F.min("_first").alias("first_word"), (F.max("_last") + 1).alias("last_word"))
+        # A pair that stands in the span several times shows one place of the notice.
+        .withColumn("score", F.size(F.array_distinct(F.flatten("_places"))) / F.col("pairs"))
     )
     found = F.when(
         F.col("score") >= F.col("share"), F.struct("notice", "label", *[F.col(c).cast("long").alias(c) for c in ("first_word", "last_word")], "score")

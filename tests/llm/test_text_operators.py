@@ -167,6 +167,15 @@ def test_license_names_and_notices(spark):
     assert got[9]["notices"] == got[0]["notices"]
 
 
+def test_repeating_one_pair_of_a_notice_does_not_show_it(spark):
+    mpl = next(n for n in NOTICES if n.label == "mpl").words
+    texts = ["public license " * 12, mpl, f"{mpl} public license public license", mpl.replace("mozilla ", "")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [(n["label"], n["score"]) for n in r["notices"]] for r in find_notices(docs, NOTICES).collect()}
+    assert got[0] == [] and got[1] == got[2] == [("mpl", 1.0)]
+    assert [label for label, _ in got[3]] == ["mpl"] and got[3][0][1] < 1
+
+
 def test_conversations_that_others_continue_are_dropped(spark):
     logs = {1: "abc", 2: "ab", 3: "abd", 4: "abc", 5: "b", 6: "a", 7: "ba"}
     turns = [(c, i, "user" if i % 2 else None, t) for c, log in logs.items() for i, t in enumerate(log)]
