@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.settings import checkpoint_root, new_work_dir
@@ -22,6 +22,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def columns_but(table: DataFrame, *replaced: str, of: str = "row") -> list[Column]:
+    """Fields of the struct column ``of``, which holds rows of ``table``, less those with one of the ``replaced`` names.
+
+    Keeping rows in a struct while columns are added lets a table have columns of any name.
+    """
+    return [F.col(of)[c].alias(c) for c in table.columns if c.lower() not in replaced]
+
+
 def sent_if_small(table: DataFrame) -> DataFrame:
     """A table of narrow rows, marked for broadcast if it has at most ``BROADCAST_ROWS``; larger ones are joined by shuffle."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

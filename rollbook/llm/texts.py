@@ -13,8 +13,9 @@ import numpy as np
 # Runs of ASCII letters, digits and any non-ASCII character.
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Which bytes are white space.
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -52,7 +53,7 @@ def shingle_set(text: bytes | None, n: int) -> np.ndarray:
     """
     global _UP, _DOWN
     data = np.frombuffer((text or b"").lower(), dtype=np.uint8)
-    letter = np.concatenate(([False], ~_IS_SPACE[data], [False]))
+    letter = np.concatenate(([False], ~IS_SPACE[data], [False]))
     edges = np.flatnonzero(letter[1:] != letter[:-1])
     begin, end = edges[::2], edges[1::2]
     if not len(begin):
