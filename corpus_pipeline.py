@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.decontamination import find_benchmark_passages
 from rollbook.llm.mixing import mix_sources
-from rollbook.llm.near_copies import group_near_copies
+from rollbook.llm.near_copies import drop_near_copies
 from rollbook.llm.sharding import deal_to_shards
 from rollbook.llm.staging import staged
 from rollbook.llm.toxicity import fit_toxicity, score_toxicity
@@ -25,13 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_toxicity(docs, model).where("toxicity < 0.5").select(*COLUMNS)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of each group of near copies.
+def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near copies: that with the least id.
 
-    Documents without an id stay.
+    Null and empty texts stay; of repeated rows one stays.
     """
-    gone = staged(group_near_copies(docs.select("doc_id", "text")).where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(gone, "doc_id", "left_anti").select(*COLUMNS)
+    return drop_near_copies(docs).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +51,7 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("near copies", drop_near_copies),
+    ("near copies", drop_copies),
     ("benchmark decontamination", drop_contaminated),
     ("source mix", mix),
     ("sharding", shard),

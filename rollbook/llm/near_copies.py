@@ -1,44 +1,47 @@
 """Joining documents whose sets of word shingles are nearly equal (by Jaccard similarity).
 
-Two sets that are similar enough share one of the rarest few shingles of
-each.  The join therefore runs in two steps.  First, documents are indexed by
-these shingles alone, which gives clusters outside which nothing can be
-linked.  Then each cluster is compared among sets of similar size, in blocks
-of bounded size: candidates
-come from a common shingle in the rare prefixes, are dropped when their sizes,
-the places of the common shingle or counts over parts of the hash range show
-that too little can be common, and are compared once.  Pairs already linked by
-way of others aren't compared at all, so a group of many copies costs little
-more than its size and is never written out as pairs.
+Sets that are similar enough share one of the rarest few shingles of each, so
+only these are indexed.  The documents that share one form a list, and lists
+are compared member by member with a *hub*: the member in which the shingle
+stands nearest to the front, which is most often the text that the others were
+copied from.  Sizes, the places of the common shingle and counts over parts of
+the hash range rule most other pairs out; what remains is compared once.
+
+After that, lists whose members are all in one group are done, however long
+they are, so a group of many copies costs little more than its size.  The
+others go on with more hubs, until every two members that aren't in one group
+have been compared or ruled out.
 """
 
 from __future__ import annotations
 
 import hashlib
-import math
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.staging import connected_components, sent_if_small, staged
+from rollbook.llm.staging import columns_but, connected_components, staged
 from rollbook.llm.texts import shingle_set
 
-#: Shingles compared in one task, about: blocks of a cluster hold half as many.
-BLOCK_SHINGLES = 2_000_000
-
 #: Hash ranges in which shingles are counted, a power of two.  Passages shared by many documents must
-#: stand out against the shingles that fall into one range by chance, or they connect unlike documents.
+#: stand out against the shingles that fall into one range by chance, or unlike documents meet in more lists.
 COUNTERS = 1 << 24
+
+# Parts of the hash range in which a set's own shingles are counted.
 _PARTS = 32
 
+#: How many times more hubs each round has than the one before.
+MORE_HUBS = 16
+
 
-def _least_common(sizes, others, percent: int):
+def _least_common(size: Column, other: Column, percent: int) -> Column:
     """Shingles that two sets must share to be linked: 100 * common >= percent * union."""
-    return -(-percent * (sizes + others) // (100 + percent))
+    return F.ceil(percent * (size + other) / (100 + percent))
 
 
 def _prefix_length(size: int, percent: int) -> int:
@@ -78,88 +81,107 @@ def _shingle_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def _indexed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's id with its set's size, a key equal for equal sets, and its rarest shingles."""
+    """Each row's id with keys equal for equal texts and equal sets, its set's size and counts by part, and its rarest shingles."""
     counts = documents.sparkSession.sparkContext.broadcast(_shingle_counts(documents, shingle_words))
 
-    @F.pandas_udf("n_shingles long, set_key binary, prefix array<long>")
+    @F.pandas_udf("size long, set_key binary, parts array<int>, prefix array<long>")
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for text in texts:
                 shingles = shingle_set(text, shingle_words)
                 key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+                parts = np.bincount((shingles >> np.uint64(65 - _PARTS.bit_length())).astype(np.int64), minlength=_PARTS)
                 rarest = np.lexsort((shingles, counts.value[_counter(shingles)]))[: _prefix_length(len(shingles), percent)]
-                rows.append((len(shingles), key, shingles[rarest].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "prefix"])
+                rows.append((len(shingles), key, parts, shingles[rarest].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["size", "set_key", "parts", "prefix"])
 
     text = F.col("text").cast("binary")
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.inline(F.array(index(text))))
-
-
-def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each of some shingle sets, the index of the first set it is linked with, directly or by way of others."""
-    n = len(sets)
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order])
-    shingles, rank, counts = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
-    by_rarity = np.empty(len(shingles), dtype=np.int64)
-    by_rarity[np.lexsort((shingles, counts))] = np.arange(len(shingles))
-    begins = np.concatenate(([0], np.cumsum(sizes)))
-    ranks = by_rarity[rank]
-    rows = [np.sort(ranks[a:b]) for a, b in zip(begins, begins[1:])]
-    parts = np.stack([np.bincount(r * _PARTS // len(shingles), minlength=_PARTS) for r in rows])
-    group, members = np.arange(n), {i: [i] for i in range(n)}
-    index: dict[int, list[tuple[int, int]]] = {}
-    for x, own in enumerate(rows):
-        size, met = sizes[x], []
-        for place, shingle in enumerate(own[: _prefix_length(size, percent)].tolist()):
-            if counts_of := index.get(shingle):
-                y, at = np.array(counts_of).T
-                needed = _least_common(size, sizes[y], percent)
-                met.append(y[(group[y] != group[x]) & (100 * sizes[y] >= percent * size) & (np.minimum(size - place, sizes[y] - at) >= needed)])
-            if size > 0:
-                index.setdefault(shingle, []).append((x, place))
-        near = np.unique(np.concatenate(met)) if met else np.empty(0, dtype=np.int64)
-        near = near[np.minimum(parts[near], parts[x]).sum(axis=1) >= _least_common(size, sizes[near], percent)]
-        for y in near[::-1]:
-            if group[y] != group[x] and len(np.intersect1d(rows[y], own, assume_unique=True)) >= _least_common(size, sizes[y], percent):
-                small, large = sorted((group[x], group[y]), key=lambda g: len(members[g]))
-                group[members[small]] = large
-                members[large] += members.pop(small)
-    first = np.empty(n, dtype=np.int64)
-    for own in members.values():
-        first[order[own]] = order[own].min()
-    return first
-
-
-def _links(documents: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(a, b): links that connect the linked sets of each cluster; ``sets`` has one document per set."""
-    # Sizes of linked sets are at most one level apart.
-    level = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / percent)))
-    placed = staged(
-        clusters.join(sets, clusters["node"] == sets["doc_id"]).select("component", "doc_id", "text_key", "n_shingles", level.alias("level")),
-        "clustered-sets",
+    return documents.select("doc_id", _text_key().alias("text_key"), F.inline(F.array(index(text))))
+
+
+def _text_key() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
+def _shared_lists(sets: DataFrame) -> DataFrame:
+    """(shingle, node, size, place, length): the members of each list of sets with a common rare shingle."""
+    postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
+    lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
+    return postings.join(staged(lengths, "shared-shingles"), "shingle")
+
+
+def _candidates(lists: DataFrame, first: int, last: int, percent: int) -> DataFrame:
+    """(a, b): members of different groups, one of them the ``first`` to ``last`` hub of a list of both, that may be similar."""
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("place", "node"))
+    hubs = lists.withColumn("rank", rank).where(f"rank <= {last}").where(f"rank > {first}").select(
+        "shingle", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "place", "component")]
     )
-    group = ["component", "level"]
-    from_above = placed.withColumn("level", F.col("level") - 1).join(placed.select(*group).distinct(), group, "left_semi")
-    near_in_size = placed.unionByName(from_above)
-    blocks = (
-        near_in_size.groupBy(*group).agg((F.floor(2 * F.sum("n_shingles") / BLOCK_SHINGLES) + 1).cast("int").alias("blocks"), F.count("*").alias("n"))
-        .where("n > 1").drop("n")
+    needed = _least_common(F.col("size"), F.col("hub_size"), percent)
+    return (
+        lists.join(hubs, "shingle")
+        .where("component <> hub_component and (place > hub_place or place = hub_place and node > hub_node)")
+        .where(100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
+        .where(F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place")) >= needed)
+        .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
     )
-    own = F.pmod(F.hash("doc_id"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    members = staged(near_in_size.join(blocks, group).select(*group, "doc_id", "text_key", F.inline(pairs)), "cluster-members")
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    grouped = texts.join(sent_if_small(members), ["doc_id", "text_key"]).groupBy(*group, "i", "j")
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        first = link_sets([shingle_set(text, shingle_words) for text in rows["text"]], percent)
-        return pd.DataFrame({"a": ids, "b": ids[first]})
 
-    return grouped.applyInPandas(link, "a long, b long")
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the pairs of nodes that are similar."""
+
+    @F.pandas_udf("long")
+    def common(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        # Pairs of one hub follow each other.
+        shingles = lru_cache(maxsize=4)(lambda text: shingle_set(text, shingle_words))
+        for a, b in batches:
+            yield pd.Series([len(np.intersect1d(shingles(x), shingles(y), assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct("size", "parts").alias(f"set_{side}")), side)
+    needed = _least_common(F.col("set_a.size"), F.col("set_b.size"), percent)
+    possible = F.aggregate(F.zip_with("set_a.parts", "set_b.parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    pairs = pairs.where(possible >= needed).select("a", "b", needed.alias("needed"))
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.where(common("text_a", "text_b") >= F.col("needed")).select("a", "b")
+
+
+def _linked_sets(documents: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(node, component) for the sets that are linked with others."""
+    lists = staged(_shared_lists(sets).withColumn("component", F.col("node")), "shared-lists")
+    wanted = lists.select("node").distinct().join(sets.select("node", "text_key"), "node")
+    texts = documents.select(_text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
+    texts = staged(texts.join(wanted, "text_key").select("node", "text").dropDuplicates(["node"]), "listed-texts")
+    compared, links, first, hubs = None, None, 0, 1
+    while True:
+        pairs = _candidates(lists, first, first + hubs, percent)
+        pairs = staged(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs-to-compare")
+        found = staged(_links(pairs, sets, texts, shingle_words, percent), "links")
+        compared, links = (pairs, found) if compared is None else (compared.unionAll(pairs), links.unionAll(found))
+        groups = staged(connected_components(links), "linked-sets")
+        first, hubs = first + hubs, hubs * MORE_HUBS
+        lists = lists.where(F.col("length") > first).drop("component").join(groups, "node", "left")
+        lists = lists.withColumn("component", F.coalesce("component", "node"))
+        unfinished = lists.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        lists = staged(lists.join(unfinished.select("shingle"), "shingle", "left_semi"), "shared-lists")
+        if lists.isEmpty():
+            return groups
+
+
+def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(doc_id, text_key, size, component_id, set_key) of every row."""
+    rows = staged(_indexed(documents, shingle_words, percent), "shingle-index")
+    sets = rows.where("size > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("least_id"), *[F.first(c).alias(c) for c in ("text_key", "size", "parts", "prefix")]
+    )
+    sets = staged(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    groups = _linked_sets(documents, sets, shingle_words, percent)
+    named = sets.select("set_key", "node", "least_id").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    names = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    named = named.join(names, "group").select("set_key", "group", "component_id")
+    # A group can hold a large part of all rows; Spark splits such a partition when it joins.
+    return rows.select("doc_id", "text_key", "size", "set_key").join(named, "set_key", "left")
 
 
 def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -171,35 +193,34 @@ def group_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     joint shingles are common; a group is whatever links connect, named by its
     least id.
 
-    Null and empty texts have no shingles and are alone.  Rows whose id is null
-    are grouped with others but never name a group.  Each row is treated by
-    itself, so repeated rows stay, in one group.
+    Null and empty texts have no shingles and are alone.  Each row is treated
+    by itself, so repeated rows stay, in one group, and rows that share an id
+    can be in different ones.  Rows without an id are grouped like others; a
+    group in which no row has one has a null name.
     """
-    rows = staged(_indexed(documents, shingle_words, percent), "shingle-index")
-    sets = (
-        rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"))
-        .select("set_key", "least.*", "n_shingles")
-    )
-    sets = staged(sets, "shingle-sets")
-    prefixes = rows.join(sets.select("doc_id", "text_key", "set_key"), ["doc_id", "text_key", "set_key"], "left_semi").select(
-        "doc_id", F.explode("prefix").alias("shingle")
-    )
-    ends = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    shared = staged(ends.where("least < most").select("shingle", "least"), "shared-shingles")
-    meetings = prefixes.join(sent_if_small(shared), "shingle").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    clusters = connected_components(meetings)
-    groups = connected_components(_links(documents, sets, clusters, shingle_words, percent))
-    named = sets.join(groups, sets["doc_id"] == groups["node"], "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("_component")
-    )
-    return rows.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", _or_itself("_component").alias("component_id")
-    )
+    own = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return _grouped(documents, shingle_words, percent).select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
 
 
-def _or_itself(component: str) -> Column:
-    return F.when(F.col("n_shingles") > 0, F.col(component)).otherwise(F.col("doc_id"))
+def drop_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` (doc_id, text) with one row of each group of near copies: that with the least id.
+
+    See ``group_near_copies`` for what a group is.  Null and empty texts all
+    stay.  Rows are told apart by id and text: of repeated rows one stays, a
+    text that shares its id with a dropped one is judged by itself, and rows
+    without an id stay only where no other row of their group has one.
+    All columns are kept.
+    """
+    rows = _grouped(documents, shingle_words, percent).where("size > 0")
+    members = staged(rows.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("times")), "group-members")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "text_key")
+    kept = members.groupBy("group").agg(F.min(order).alias("kept"))
+    judged = members.join(kept, "group").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "times", (order != F.col("kept")).alias("gone"))
+    judged = staged(judged.where("gone or times > 1"), "repeated-texts")
+    told = documents.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key"))
+    told = told.join(judged, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    repeated = told.where("not gone").dropDuplicates(["doc_id", "text_key"])
+    return told.where("gone is null").unionAll(repeated).select(*columns_but(documents))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
