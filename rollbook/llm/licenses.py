@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -64,11 +64,28 @@ def _pairs(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows))).withColumn("pair", F.xxhash64("a", "b"))
 
 
+def _rising(votes: str) -> Column:
+    """An array as long as the most votes of a span whose places in the notice rise from one to the next.
+
+    Only these show the notice: its pairs in another order, or one pair many
+    times, don't.  Item i is the least place at which i + 1 rising votes can
+    end, so the array never outgrows the notice.  Votes are in order of the
+    text, with places negated so that one pair of words adds one place at most.
+    """
+
+    def add(ends: Column, vote: Column) -> Column:
+        place = -vote["place"]
+        before = F.filter(ends, lambda end: end < place)
+        return F.concat(before, F.array(place), F.slice(ends, F.size(before) + 2, F.size(ends) + 1))
+
+    return F.aggregate(votes, F.array().cast("array<int>"), add)
+
+
 def find_notices(documents: DataFrame, notices: Sequence[Notice]) -> DataFrame:
     """``documents`` without their text, with ``n_words`` and ``notices``: an array of (notice, label, first_word, last_word, score).
 
     ``notice`` is the index in ``notices``; words count from 0; ``score`` is the
-    share of the notice's voting pairs that the span has.  Words are runs of
+    share of the notice's voting pairs that the span has in their order.  Words are runs of
     ASCII letters and digits and of non-ASCII characters; A-Z match a-z.
 
     Null and empty texts have no words and no notices.  Every row is searched
@@ -92,16 +109,15 @@ def find_notices(documents: DataFrame, notices: Sequence[Notice]) -> DataFrame:
 
     key = ["_row", "_kept", "n_words", "notice", "label", "pairs", "share", "slack"]
     diagonals = votes.groupBy(*key, (F.col("_at") - F.col("place")).alias("_diagonal")).agg(
-        F.collect_set("place").alias("_places"), F.min("_at").alias("_first"), F.max("_at").alias("_last")
+        F.collect_list(F.struct(F.col("_at").alias("at"), (-F.col("place")).alias("place"))).alias("_votes"), F.min("_at").alias("_first"), F.max("_at").alias("_last")
     )
     along = Window.partitionBy("_row", "notice").orderBy("_diagonal")
     apart = F.coalesce(F.col("_diagonal") - F.lag("_diagonal").over(along) > F.col("slack"), F.lit(False))
     spans = (
         diagonals.withColumn("_apart", apart.cast("int")).withColumn("_span", F.sum("_apart").over(along))
         .groupBy(*key, "_span")
-        .agg(F.collect_list("_places").alias("_places"), F.min("_first").alias("first_word"), (F.max("_last") + 1).alias("last_word"))
-        # A pair that stands in the span several times shows one place of the notice.
-        .withColumn("score", F.size(F.array_distinct(F.flatten("_places"))) / F.col("pairs"))
+        .agg(F.array_sort(F.flatten(F.collect_list("_votes"))).alias("_votes"), F.min("_first").alias("first_word"), (F.max("_last") + 1).alias("last_word"))
+        .withColumn("score", F.size(_rising("_votes")) / F.col("pairs"))
     )
     found = F.when(
         F.col("score") >= F.col("share"), F.struct("notice", "label", *[F.col(c).cast("long").alias(c) for c in ("first_word", "last_word")], "score")
