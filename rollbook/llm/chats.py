@@ -53,9 +53,22 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render_conversations(turns: DataFrame, marks: tuple[str, str, str] = TURN) -> DataFrame:
-    """(conv_id, n_turns, copies, text): the maximal conversations as training text, one row each."""
+    """(conv_id, n_turns, copies, text): the maximal conversations as training text, one row each.
+
+    Where a role or text contains one of the ``marks`` that begin and end turns,
+    a space is put after the mark's first character, so that nothing a user
+    writes reads as a turn of its own.
+    """
     before, between, after = marks
-    line = F.concat(F.lit(before), "role", F.lit(between), "text", F.lit(after))
+
+    def harmless(text: str) -> Column:
+        out = F.col(text)
+        for mark in (before.strip(), after.strip()):
+            if len(mark) > 1:
+                out = F.replace(out, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}"))
+        return out
+
+    line = F.concat(F.lit(before), harmless("role"), F.lit(between), harmless("text"), F.lit(after))
     kept = maximal_conversations(turns)
     return (
         _clean(turns).join(kept, "conv_id").groupBy("conv_id", "n_turns", "copies")
