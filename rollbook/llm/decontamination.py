@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.staging import columns_but
 from rollbook.llm.texts import words
 
 #: Words of a window; items with fewer words are one window.
@@ -117,26 +118,18 @@ def find_benchmark_passages(
     in a pass of its own; only documents in which a later pass finds something
     are joined to the result of the first.
     """
-    text = F.col("text").cast("binary")
+    text, key = F.col("text").cast("binary"), F.sha2(F.coalesce("text", F.lit("")), 256)
     first, *more = _passes(benchmark, words_per_pass)
-    out = documents.withColumn("_found", _scanner(first, window)(text))
-    if more:
-        out = out.withColumn("_text_key", F.sha2(F.coalesce("text", F.lit("")), 256))
+    out = documents.select(F.struct("*").alias("row"), _scanner(first, window)(text).alias("found"), *([key.alias("key")] if more else []))
     for items in more:
-        extra = (
-            documents.select(F.sha2(F.coalesce("text", F.lit("")), 256).alias("_text_key"), _scanner(items, window)(text).alias("_more"))
-            .where("size(_more.hits) > 0")
-            .dropDuplicates(["_text_key"])
-        )
-        out = out.join(extra, "_text_key", "left").withColumn("_found", _merged("_found", "_more")).drop("_more")
-    n_hit = F.size("_found.hits").cast("long")
-    return (
-        out.withColumn("n_words", F.col("_found.n_words"))
-        .withColumn("n_hit", n_hit)
-        .withColumn("found_items", F.col("_found.items"))
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (one_word_in * F.col("n_hit") >= F.col("n_words")))
-        .drop("_found", "_text_key")
-    )
+        extra = documents.select(key.alias("key"), _scanner(items, window)(text).alias("more")).where("size(more.hits) > 0").dropDuplicates(["key"])
+        out = out.join(extra, "key", "left").select("row", "key", _merged("found", "more").alias("found"))
+    n_hit = F.size("found.hits").cast("long")
+    new = {
+        "n_words": F.col("found.n_words"), "n_hit": n_hit, "found_items": F.col("found.items"),
+        "contaminated": (n_hit > 0) & (one_word_in * n_hit >= F.col("found.n_words")),
+    }
+    return out.select(*columns_but(documents, *new), *[column.alias(name) for name, column in new.items()])
 
 
 def _merged(found: str, more: str) -> Column:

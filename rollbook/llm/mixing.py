@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.staging import staged
+from rollbook.llm.staging import columns_but, staged
 
 #: Times a document is repeated at most.
 MAX_EPOCHS = 4
@@ -148,11 +148,10 @@ def mix_sources(
     sums over many ranges of the seeded order, then exactly within one range.
     """
     lang, source = F.coalesce("lang", F.lit("unknown")), F.coalesce("source", F.lit("unknown"))
-    leaf = {"_domain": F.coalesce(_lookup(domains, source), F.lit("other")), "_lang": lang, "_source": source}
-    documents = documents.drop("domain", "epoch").withColumns(leaf)
+    leaf = dict(zip(LEVELS, (F.coalesce(_lookup(domains, source), F.lit("other")), lang, source)))
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     counted = staged(
-        documents.select(*[F.col(f"_{c}").alias(c) for c in LEVELS], "doc_id", tokens.alias("n")), "token-counts"
+        documents.select(*[column.alias(level) for level, column in leaf.items()], "doc_id", tokens.alias("n")), "token-counts"
     )
     sizes = staged(counted.groupBy(*LEVELS).agg(F.sum("n").alias("tokens")), "source-sizes")
     plan = staged(
@@ -183,13 +182,10 @@ def mix_sources(
     )
     takes = staged(plan.join(cuts, LEVELS, "left").drop("rest"), "source-cuts")
 
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", *[column.alias(level) for level, column in leaf.items()])
     in_last = F.coalesce(F.struct(place.alias("place"), "doc_id") <= F.col("_cut"), F.lit(False))
-    return (
-        documents.join(takes.withColumnsRenamed({c: f"_{c}" for c in LEVELS}), list(leaf))
-        .withColumn("_epochs", (F.col("whole") + in_last.cast("long")).cast("int")).where("_epochs > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(1), "_epochs")))
-        .withColumnRenamed("_domain", "domain").drop("_lang", "_source", "whole", "_cut", "_epochs")
-    )
+    taken = rows.join(takes, LEVELS).withColumn("epochs", (F.col("whole") + in_last.cast("long")).cast("int")).where("epochs > 0")
+    return taken.select(*columns_but(documents, "domain", "epoch"), "domain", F.explode(F.sequence(F.lit(1), "epochs")).alias("epoch"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
