@@ -24,11 +24,8 @@ SCALE = 64
 QUERY_EVERY = 20
 
 #: Rows in a block, and queries answered over it by one call, about.
-BLOCK_ROWS = 1 << 16
-BLOCK_QUERIES = 512
-
-# Components beyond this are refused, as their products could exceed a long.
-_LARGEST = float(1 << 24)
+BLOCK_ROWS = 1 << 14
+BLOCK_QUERIES = 1 << 14
 
 
 class BitSlices:
@@ -39,8 +36,8 @@ class BitSlices:
         self.offset = codes.min(axis=0) if len(codes) else np.zeros(codes.shape[1], dtype=np.int64)
         shifted = codes - self.offset
         self.bits = max(1, int(shifted.max(initial=0)).bit_length())
-        planes = (shifted.T[:, None, :] >> np.arange(self.bits)[None, :, None]) & 1
-        self.planes = self._packed(planes.astype(bool))
+        # One bit at a time, as each takes a byte until it is packed.
+        self.planes = np.stack([self._packed((shifted.T >> bit & 1).astype(bool)) for bit in range(self.bits)], axis=1)
 
     @staticmethod
     def _packed(bits: np.ndarray) -> np.ndarray:
@@ -109,20 +106,23 @@ def top_by_inner_product(vectors: DataFrame, is_query: str, k: int = TOP, scale:
     Components x count as floor(scale * x).  Ties go to the smaller id, and a
     query with fewer than ``k`` other rows gets them all.
 
-    Vectors that are null or have null, non-finite or immense components take
-    no part; the shorter of two vectors is filled up with zeros.  Of rows that
-    share an id, the one with the least vector counts.
+    Vectors that are null or have null or non-finite components take no part;
+    the shorter of two vectors is filled up with zeros.  Of rows that share an
+    id, the one with the least vector counts.  Vectors so long that a score
+    might not fit into 64 bits are an error.
 
     Blocks of rows meet blocks of queries in one task each, so memory doesn't
     depend on the size of the table.  Each block pair returns ``k`` rows per
     query at most.
     """
-    usable = F.expr(f"embedding is not null and forall(embedding, x -> coalesce(abs(double(x)) < {_LARGEST / scale}, false))")
-    codes = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int"))
-    coded = (
-        vectors.where("vec_id is not null").where(usable).select("vec_id", codes.alias("codes"))
-        .groupBy("vec_id").agg(F.min("codes").alias("codes"))
-    )
+    usable = F.expr("embedding is not null and forall(embedding, x -> coalesce(abs(double(x)) < double('infinity'), false))")
+    vectors = vectors.where("vec_id is not null").where(usable)
+    # No inner product exceeds the larger of two squared lengths.
+    longest = vectors.agg(F.max(F.expr(f"aggregate(embedding, 0d, (sum, x) -> sum + power(abs(double(x)) * {scale} + 1, 2))"))).first()[0]
+    if longest and longest >= 2.0**62:
+        raise ValueError("vectors are too long for scores of 64 bits; choose a smaller scale")
+    codes = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
+    coded = vectors.select("vec_id", codes.alias("codes")).groupBy("vec_id").agg(F.min("codes").alias("codes"))
     n, n_queries = coded.agg(F.count("*"), F.count_if(F.expr(is_query))).first()
     blocks, query_blocks = n // BLOCK_ROWS + 1, n_queries // BLOCK_QUERIES + 1
 
@@ -137,11 +137,12 @@ def top_by_inner_product(vectors: DataFrame, is_query: str, k: int = TOP, scale:
         rows = rows.sort_values("vec_id")
         width = max([0, *rows["codes"].map(len), *queries["codes"].map(len)])
         ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["codes"], width)
-        index, found = BitSlices(matrix), []
+        index, found = BitSlices(matrix), {"query_id": [], "vec_id": [], "score": []}
         for query_id, query in zip(queries["vec_id"], _matrix(queries["codes"], width)):
             best = index.top(query, k, ids != query_id)
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": matrix[best] @ query}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            for column, values in zip(found.values(), (np.full(len(best), query_id), ids[best], matrix[best] @ query)):
+                column.append(values)
+        return pd.DataFrame({name: np.concatenate([np.empty(0, np.int64), *values]) for name, values in found.items()})
 
     found = (
         rows.groupBy("rows", "queries").cogroup(queries.groupBy(F.col("rows").cast("long"), F.col("queries").cast("int")))
