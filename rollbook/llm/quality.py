@@ -152,6 +152,8 @@ def usual_texts(vectors: DataFrame, core: float = CORE) -> DataFrame:
     for step in range(MOST_STEPS):
         measured = vectors.join(usual, "origin").select("origin", "x", _distance().alias("distance"))
         reach = measured.groupBy("origin").agg(F.percentile_approx("distance", core, F.lit(100_000)).alias("reach"))
+        # Written, so that its true size tells Spark to send it to the vectors instead of gathering those by origin.
+        reach = staged(reach, "reach-of-usual-texts")
         nearest = measured.join(reach, "origin").where("distance <= reach").groupBy("origin").agg(
             F.array(*[F.avg(c) for c in x]).alias("centre"),
             F.array(*[F.covar_pop(x[min(i, j)], x[max(i, j)]) for i in range(n) for j in range(n)]).alias("covariance"),
