@@ -127,8 +127,8 @@ def _candidates(lists: DataFrame, first: int, last: int, percent: int) -> DataFr
     )
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of the pairs of nodes that are similar."""
+def _links(pairs: DataFrame, rows: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the pairs of nodes that are similar.  Only texts of pairs that counts don't rule out are moved."""
 
     @F.pandas_udf("long")
     def common(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -138,26 +138,31 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: i
             yield pd.Series([len(np.intersect1d(shingles(x), shingles(y), assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct("size", "parts").alias(f"set_{side}")), side)
+        pairs = pairs.join(rows.select(F.col("node").alias(side), F.struct("node", "size", "parts", "text_key").alias(f"set_{side}")), side)
     needed = _least_common(F.col("set_a.size"), F.col("set_b.size"), percent)
     possible = F.aggregate(F.zip_with("set_a.parts", "set_b.parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    pairs = pairs.where(possible >= needed).select("a", "b", needed.alias("needed"))
+    ends = F.array(*[F.struct(f"set_{side}.node", f"set_{side}.text_key") for side in ("a", "b")])
+    pairs = staged(pairs.where(possible >= needed).select("a", "b", needed.alias("needed"), ends.alias("ends")), "possible-pairs")
+    if pairs.isEmpty():
+        return pairs.select("a", "b")
+    wanted = staged(pairs.select(F.inline("ends")).distinct(), "texts-to-compare")
+    texts = documents.select(_text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
+    texts = staged(texts.join(wanted, "text_key").select("node", "text").dropDuplicates(["node"]), "compared-texts")
+    pairs = pairs.drop("ends")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.where(common("text_a", "text_b") >= F.col("needed")).select("a", "b")
 
 
-def _linked_sets(documents: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _linked_sets(documents: DataFrame, rows: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, component) for the sets that are linked with others."""
-    lists = staged(_shared_lists(sets).withColumn("component", F.col("node")), "shared-lists")
-    wanted = lists.select("node").distinct().join(sets.select("node", "text_key"), "node")
-    texts = documents.select(_text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
-    texts = staged(texts.join(wanted, "text_key").select("node", "text").dropDuplicates(["node"]), "listed-texts")
+    distinct = rows.join(sets.select("node"), "node", "left_semi")
+    lists = staged(_shared_lists(distinct).withColumn("component", F.col("node")), "shared-lists")
     compared, links, first, hubs = None, None, 0, 1
     while True:
         pairs = _candidates(lists, first, first + hubs, percent)
         pairs = staged(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs-to-compare")
-        found = staged(_links(pairs, sets, texts, shingle_words, percent), "links")
+        found = staged(_links(pairs, rows, documents, shingle_words, percent), "links")
         compared, links = (pairs, found) if compared is None else (compared.unionAll(pairs), links.unionAll(found))
         groups = staged(connected_components(links), "linked-sets")
         first, hubs = first + hubs, hubs * MORE_HUBS
@@ -171,13 +176,11 @@ def _linked_sets(documents: DataFrame, sets: DataFrame, shingle_words: int, perc
 
 def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(doc_id, text_key, size, component_id, set_key) of every row."""
-    rows = staged(_indexed(documents, shingle_words, percent), "shingle-index")
-    sets = rows.where("size > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("least_id"), *[F.first(c).alias(c) for c in ("text_key", "size", "parts", "prefix")]
-    )
-    sets = staged(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    groups = _linked_sets(documents, sets, shingle_words, percent)
-    named = sets.select("set_key", "node", "least_id").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    rows = staged(_indexed(documents, shingle_words, percent).withColumn("node", F.monotonically_increasing_id()), "shingle-index")
+    # Of rows with equal sets, the first stands for all.
+    sets = staged(rows.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"), F.min("node").alias("node")), "shingle-sets")
+    groups = _linked_sets(documents, rows, sets, shingle_words, percent)
+    named = sets.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     names = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
     named = named.join(names, "group").select("set_key", "group", "component_id")
     # A group can hold a large part of all rows; Spark splits such a partition when it joins.
