@@ -25,6 +25,7 @@ from rollbook import schema
 from rollbook.operators import documents as nd
 from rollbook.operators import teacher_docs as td
 from rollbook.operators.conform import default_value
+from rollbook.operators.rules import broken_rule
 from rollbook.settings import checkpoint_root
 
 
@@ -139,7 +140,8 @@ def merge_rows(target: DataFrame, incoming: DataFrame, keys: list[str], held: li
 def ingest_all(state: dict[str, DataFrame], docs: DataFrame, teacher_store: DataFrame,
                empty: Callable[[str], DataFrame], as_of: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """(new state, rejects, report).  ``state`` maps declared table names to current tables;
-    a table not in it starts empty (``empty(name)``)."""
+    a table not in it starts empty (``empty(name)``).  Rows that their table would refuse are
+    rejected, with the rule that they break."""
     # Every module reads the documents and the teacher store: materialise them once.
     checkpoint_root(docs.sparkSession)
     docs = docs.checkpoint()
@@ -152,11 +154,9 @@ def ingest_all(state: dict[str, DataFrame], docs: DataFrame, teacher_store: Data
         if target is None:
             target = empty(m.table)
         rows, held = to_table_rows(m.build(docs, pupils, teacher_store, as_of), m, target.columns, as_of)
-        bad_cond = F.lit(False)
-        for k in m.merge_on:
-            bad_cond = bad_cond | F.col(k).isNull()
-        if m.needs_learner:
-            bad_cond = bad_cond | F.col("learner_id").isNull()
+        needed = [*m.merge_on, *(["learner_id"] if m.needs_learner else [])]
+        rule = F.coalesce(*[F.when(F.col(c).isNull(), f"not_null:{c}") for c in needed], broken_rule(m.table, target.columns))
+        bad_cond = rule.isNotNull()
         bad = rows.filter(bad_cond)
         good = rows.filter(~bad_cond)
         stamp = F.lit(as_of).cast("timestamp") if m.table in schema.STAMPED_ON_UPDATE else None
@@ -164,7 +164,7 @@ def ingest_all(state: dict[str, DataFrame], docs: DataFrame, teacher_store: Data
         if m.table == "learners":
             new_state[m.table] = new_state[m.table].checkpoint()
             pupils = learner_roster(new_state[m.table])
-        rejects.append(bad.select(F.lit(m.name).alias("module"), F.lit(m.table).alias("table_name"), "school_id",
+        rejects.append(bad.select(F.lit(m.name).alias("module"), F.lit(m.table).alias("table_name"), "school_id", rule.alias("rule"),
                                   F.to_json(F.struct(*target.columns)).alias("row")))
         # Report rows: one tagged row per normalised, existing and merged row, summed per module below.
         tag = [F.lit(m.name).alias("module"), F.lit(m.table).alias("table_name")]

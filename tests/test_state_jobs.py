@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook import schema
 from rollbook.operators import conform, ingest, integrity, merges
+from rollbook.operators.rules import broken_rule
 from rollbook.plans import merges as merge_jobs
 from rollbook.plans import packaging
 from rollbook.plans.common import documents_of, table
@@ -117,7 +118,9 @@ def test_ingesting_the_same_documents_twice_changes_nothing(spark, sf_tiny):
     def empty(name):
         return spark.createDataFrame([], schema.ddl(name))
 
-    once, _, _ = ingest.ingest_all(held, docs, store, empty, "2026-12-01 00:00:00")
+    once, rejects, _ = ingest.ingest_all(held, docs, store, empty, "2026-12-01 00:00:00")
+    assert {r.rule for r in rejects.where("table_name = 'pending_payments'").collect()} == {"not_null:txn_ref"}
+    assert once["pending_payments"].where("txn_ref is null").isEmpty()
     once = {k: v.checkpoint() for k, v in once.items()}
     # Stored rows keep what the documents don't have, and nothing loses its learner.
     before = {r.id: r for r in held["learners"].collect()}
@@ -148,3 +151,14 @@ def test_merging_rows_keeps_what_was_not_sent(spark):
     assert merged.keys() == {"Last", "No number", "Nor here", "New"}
     assert (merged["Last"].id, merged["Last"].remarks, merged["Last"].is_active) == ("a", "kept", False)
     assert merged["New"].id and merged["New"].is_active and merged["New"].created_at
+
+
+def test_rows_are_judged_by_the_rules_of_their_table(spark):
+    """Made-up marks with a status that isn't allowed, without a learner, and without a fault."""
+    marks = _table(spark, "attendance", [
+        {"id": "a", "school_id": "s", "learner_id": "l", "adm": "1", "date": dt.date(2026, 3, 2), "status": status, "created_at": dt.datetime(2026, 3, 2)}
+        for status in ("X", None, "P")
+    ])
+    rule = broken_rule("attendance", ["learner_id", "status"])
+    assert [r[0] for r in marks.select(rule).collect()] == ["domain:status", "not_null:status", None]
+    assert marks.select(broken_rule("unknown", ["status"])).distinct().collect()[0][0] is None
