@@ -108,7 +108,8 @@ def _shared_lists(sets: DataFrame) -> DataFrame:
     """(shingle, node, size, place, length): the members of each list of sets with a common rare shingle."""
     postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
     lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
-    return postings.join(staged(lengths, "shared-shingles"), "shingle")
+    # Shared shingles grow with the documents, so they aren't broadcast at any size; Spark can split a long list's partition.
+    return postings.join(staged(lengths, "shared-shingles").hint("merge"), "shingle")
 
 
 def _candidates(lists: DataFrame, first: int, last: int, percent: int) -> DataFrame:
