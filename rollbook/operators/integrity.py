@@ -7,11 +7,12 @@ rows, so a nightly audit over every school is a handful of scans and joins:
 - ``check_domains``: one pass per table; all enumerated columns are tested in
   one projection and only violations are exploded (no shuffle until the final
   de-duplication of the violations themselves).
-- ``check_unique``: an aggregate per key with a count; partial aggregation
-  keeps the shuffle to one row per distinct key per task.
-- ``check_references``: a left anti join per reference against the parent's
-  distinct ids; Spark broadcasts a small parent at run time (adaptive
-  execution measures it) and shuffles a large one.
+- ``check_unique``: every table is read once for all its keys, and one count
+  covers all tables; partial aggregation keeps the shuffle to one row per
+  distinct key per task.
+- ``check_references``: the distinct values of all references are compared with
+  the parents' ids in one join, so a school with a third of all rows sends one
+  value per task; only then are the rows that hold a missing value looked up.
 
 ``state`` is a dict from table name to DataFrame.  ``declared`` maps those
 names to the declared table they hold when the names differ.
@@ -64,16 +65,17 @@ def check_unique(state: dict[str, DataFrame], declared: dict[str, str] | None =
     for name, df in state.items():
         table = _declared(name, declared)
         keys = [("pk", (schema.primary_key(table),))] + [("natural", k) for k in schema.NATURAL_KEYS.get(table, [])]
-        for rule, cols in keys:
-            if not all(c in df.columns for c in cols):
-                continue
-            complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            key = F.array(*[_as_text(F.col(c)) for c in cols]).alias("key_value")
-            counted = df.filter(complete).groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-            parts.append(counted.filter(F.col("occurrences") > 1).select(
-                F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "key_value", "occurrences"
-            ))
-    return _union(parts)
+        held = [
+            F.when(
+                reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]),
+                F.struct(F.lit(rule).alias("rule"), F.lit(",".join(cols)).alias("columns"), F.array(*[_as_text(F.col(c)) for c in cols]).alias("key_value")),
+            )
+            for rule, cols in keys if all(c in df.columns for c in cols)
+        ]
+        if held:
+            parts.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array_compact(F.array(*held)))))
+    counted = _union(parts).groupBy("table_name", "rule", "columns", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.filter(F.col("occurrences") > 1).drop("columns")
 
 
 def references_of(state: dict[str, DataFrame], declared: dict[str, str] | None = None) -> list[tuple[str, str, str]]:
@@ -92,16 +94,23 @@ def check_references(
     extra: list[tuple[str, str, str]] | None = None,
 ) -> DataFrame:
     """(table_name, row_id, column, value) for every non-null reference with no parent row."""
-    parts = []
-    for child, column, parent in references_of(state, declared) + list(extra or []):
+    references = references_of(state, declared) + list(extra or [])
+    held = []
+    for child in dict.fromkeys(child for child, _, _ in references):
         df = state[child]
-        parent_ids = state[parent].select(F.col(schema.primary_key(_declared(parent, declared))).alias("_pid")).distinct()
-        rows = df.filter(F.col(column).isNotNull()).select(
-            _as_text(F.col(df.columns[0])).alias("row_id"), F.col(column).alias("value")
-        )
-        orphans = rows.join(parent_ids, rows["value"] == parent_ids["_pid"], "left_anti")
-        parts.append(orphans.select(F.lit(child).alias("table_name"), "row_id", F.lit(column).alias("column"), "value"))
-    return _union(parts).dropDuplicates(["table_name", "row_id", "column"])
+        values = [
+            F.struct(F.lit(column).alias("column"), F.lit(parent).alias("parent"), _as_text(F.col(column)).alias("value"))
+            for of, column, parent in references if of == child
+        ]
+        held.append(df.select(F.lit(child).alias("table_name"), _as_text(F.col(df.columns[0])).alias("row_id"), F.inline(F.array(*values))))
+    held = _union(held).filter(F.col("value").isNotNull())
+    ids = _union([
+        state[parent].select(F.lit(parent).alias("parent"), _as_text(F.col(schema.primary_key(_declared(parent, declared)))).alias("value"))
+        for parent in dict.fromkeys(parent for _, _, parent in references)
+    ])
+    missing = held.select("parent", "value").distinct().join(ids, ["parent", "value"], "left_anti")
+    orphans = held.join(missing, ["parent", "value"], "left_semi")
+    return orphans.select("table_name", "row_id", "column", "value").dropDuplicates(["table_name", "row_id", "column"])
 
 
 # How each raw table is tied to a school when scoping.

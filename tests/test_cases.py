@@ -231,6 +231,21 @@ def test_keys_with_a_null_part_never_conflict(spark):
     assert integrity.check_unique({"roll_marks": rows}, {"roll_marks": "attendance"}).count() == 0
 
 
+def test_references_without_a_parent_row(spark):
+    """Two references of one table, with null, known and missing values; equal values of other references stay apart."""
+    schools, pupils = raw(spark, "tenants", [{"id": "s"}, {"id": None}]), raw(spark, "pupils", [{"id": "p", "school_id": "s"}, {"id": "q", "school_id": "p"}])
+    marks = raw(spark, "exam_marks", [
+        {"id": "1", "school_id": "s", "learner_id": "p"}, {"id": "2", "school_id": "s", "learner_id": "s"},
+        {"id": "3", "school_id": None, "learner_id": "gone"}, {"id": "4", "school_id": "t", "learner_id": None},
+    ])
+    state = {"tenants": schools, "pupils": pupils, "exam_marks": marks}
+    found = integrity.check_references(state, {"tenants": "schools", "pupils": "learners", "exam_marks": "summative_scores"})
+    assert sorted(map(tuple, found.collect())) == [
+        ("exam_marks", "2", "learner_id", "s"), ("exam_marks", "3", "learner_id", "gone"), ("exam_marks", "4", "school_id", "t"),
+        ("pupils", "q", "school_id", "p"),
+    ]
+
+
 def test_staff_subjects_in_both_shapes(spark):
     d = docs_of(spark, "s", edu2_staff=[
         {"id": "t1", "subjects": ["Maths"], "classOf": "7A"},
