@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.staging import connected_components, sent_if_small, staged
+from rollbook.llm.staging import sent_if_small, staged
+from rollbook.operators.components import connected_components
 
 #: Most edits (characters changed, added or missing) between lines that count as equal.
 EDITS = 2
