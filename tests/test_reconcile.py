@@ -6,6 +6,8 @@ import os
 import tempfile
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from rollbook.operators import documents as nd
 from rollbook.plans import reconcile
 from rollbook.plans.common import documents_of, table
@@ -71,3 +73,10 @@ def test_unsynced_records(spark, data_root):
         }
         got = [tuple(r) for r in reconcile.unsynced_records(spark, folder).collect()]
         assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_rosters_are_joined_without_passing_through_the_driver(spark, sf_tiny, capsys):
+    docs, pupils = documents_of(spark, sf_tiny), table(spark, sf_tiny, "pupils")
+    nd.with_learner_ids(docs.select("school_id", F.col("doc_key").alias("adm")), pupils).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
