@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.staging import columns_but, staged
+from rollbook.llm.staging import columns_but, split_by_keys, staged
 from rollbook.llm.texts import shingle_set
 from rollbook.operators.components import connected_components
 
@@ -33,6 +34,9 @@ from rollbook.operators.components import connected_components
 #: stand out against the shingles that fall into one range by chance, or unlike documents meet in more lists.
 COUNTERS = 1 << 24
 
+# Slices of the hash range whose counters are added up together.
+_SLICES = 1 << 10
+
 # Parts of the hash range in which a set's own shingles are counted.
 _PARTS = 32
 
@@ -54,31 +58,35 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
 
 
-def _packed(counts: np.ndarray) -> bytes:
-    """Counts in two bytes each, which stop at their maximum, compressed: most are small."""
-    return zlib.compress(np.minimum(counts, np.iinfo(np.uint16).max).astype(np.uint16).tobytes(), 1)
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), dtype=np.uint16) if packed else np.zeros(COUNTERS, dtype=np.uint16)
-
-
-def _summed(a: bytes, b: bytes) -> bytes:
-    return _packed(_unpacked(a).astype(np.uint32) + _unpacked(b)) if a and b else a or b
-
-
 def _shingle_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
-    """In how many documents the shingles of each hash range occur, over the whole table."""
+    """How common the shingles of each hash range are over the whole table, on a logarithmic scale of one byte.
+
+    Counts are added up in slices of the hash range, so no task holds more than its own counters.
+    """
 
-    def count(batches: Iterator) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(COUNTERS, dtype=np.uint32)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, dtype=np.uint16)
         for batch in batches:
             for text in batch["text"]:
-                counts[_counter(shingle_set(text, shingle_words))] += 1
-        yield pd.DataFrame({"counts": [_packed(counts)]})
+                at = _counter(shingle_set(text, shingle_words))
+                counts[at] += counts[at] < np.iinfo(np.uint16).max
+        packed = [zlib.compress(own.tobytes(), 1) for own in counts.reshape(_SLICES, -1)]
+        yield pd.DataFrame({"slice": range(_SLICES), "counts": packed})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = defaultdict(lambda: np.zeros(COUNTERS // _SLICES, dtype=np.uint32))
+        for batch in batches:
+            for k, packed in zip(batch["slice"], batch["counts"]):
+                sums[k] += np.frombuffer(zlib.decompress(packed), dtype=np.uint16)
+        levels = [np.round(8 * np.log2(own + 1.0)).astype(np.uint8).tobytes() for own in sums.values()]
+        yield pd.DataFrame({"slice": list(sums), "counts": levels})
 
-    counted = documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, "counts binary")
-    return _unpacked(counted.rdd.map(lambda row: bytes(row["counts"])).treeAggregate(b"", _summed, _summed, depth=3))
+    schema = "slice int, counts binary"
+    counted = documents.select(F.col("text").cast("binary").alias("text")).mapInPandas(count, schema)
+    levels = np.zeros((_SLICES, COUNTERS // _SLICES), dtype=np.uint8)
+    for row in counted.repartition("slice").mapInPandas(add, schema).collect():
+        levels[row["slice"]] = np.frombuffer(row["counts"], dtype=np.uint8)
+    return levels.reshape(-1)
 
 
 def _indexed(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -106,17 +114,17 @@ def _text_key() -> Column:
 
 
 def _shared_lists(sets: DataFrame) -> DataFrame:
-    """(shingle, node, size, place, length): the members of each list of sets with a common rare shingle."""
+    """(shingle, node, size, place, rank, length): the members of each list of sets with a common rare shingle, hubs first."""
     postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
-    lengths = postings.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
-    # Shared shingles grow with the documents, so they aren't broadcast at any size; Spark can split a long list's partition.
-    return postings.join(staged(lengths, "shared-shingles").hint("merge"), "shingle")
+    # One window gives both, so that postings, the largest table here, are moved once.
+    members = Window.partitionBy("shingle").orderBy("place", "node")
+    whole = members.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return postings.select("*", F.row_number().over(members).alias("rank"), F.count("*").over(whole).alias("length")).where("length > 1")
 
 
 def _candidates(lists: DataFrame, first: int, last: int, percent: int) -> DataFrame:
     """(a, b): members of different groups, one of them the ``first`` to ``last`` hub of a list of both, that may be similar."""
-    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("place", "node"))
-    hubs = lists.withColumn("rank", rank).where(f"rank <= {last}").where(f"rank > {first}").select(
+    hubs = lists.where(f"rank > {first} and rank <= {last}").select(
         "shingle", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "place", "component")]
     )
     needed = _least_common(F.col("size"), F.col("hub_size"), percent)
@@ -139,20 +147,21 @@ def _links(pairs: DataFrame, rows: DataFrame, documents: DataFrame, shingle_word
         for a, b in batches:
             yield pd.Series([len(np.intersect1d(shingles(x), shingles(y), assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    compared, _ = split_by_keys(rows.select("node", "size", "parts", "text_key"), nodes, "node")
     for side in ("a", "b"):
-        pairs = pairs.join(rows.select(F.col("node").alias(side), F.struct("node", "size", "parts", "text_key").alias(f"set_{side}")), side)
+        pairs = pairs.join(compared.select(F.col("node").alias(side), F.struct("size", "parts", "text_key").alias(f"set_{side}")), side)
     needed = _least_common(F.col("set_a.size"), F.col("set_b.size"), percent)
     possible = F.aggregate(F.zip_with("set_a.parts", "set_b.parts", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    ends = F.array(*[F.struct(f"set_{side}.node", f"set_{side}.text_key") for side in ("a", "b")])
-    pairs = staged(pairs.where(possible >= needed).select("a", "b", needed.alias("needed"), ends.alias("ends")), "possible-pairs")
+    keys = [F.col(f"set_{side}.text_key").alias(f"key_{side}") for side in ("a", "b")]
+    pairs = staged(pairs.where(possible >= needed).select("a", "b", needed.alias("needed"), *keys), "possible-pairs")
     if pairs.isEmpty():
         return pairs.select("a", "b")
-    wanted = staged(pairs.select(F.inline("ends")).distinct(), "texts-to-compare")
     texts = documents.select(_text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
-    texts = staged(texts.join(wanted, "text_key").select("node", "text").dropDuplicates(["node"]), "compared-texts")
-    pairs = pairs.drop("ends")
+    texts, _ = split_by_keys(texts, pairs.select(F.explode(F.array("key_a", "key_b")).alias("text_key")), "text_key")
+    texts = staged(texts.dropDuplicates(["text_key"]), "compared-texts")
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("text_key").alias(f"key_{side}"), F.col("text").alias(f"text_{side}")), f"key_{side}")
     return pairs.where(common("text_a", "text_b") >= F.col("needed")).select("a", "b")
 
 
@@ -160,13 +169,14 @@ def _linked_sets(documents: DataFrame, rows: DataFrame, sets: DataFrame, shingle
     """(node, component) for the sets that are linked with others."""
     distinct = rows.join(sets.select("node"), "node", "left_semi")
     lists = staged(_shared_lists(distinct).withColumn("component", F.col("node")), "shared-lists")
-    compared, links, first, hubs = None, None, 0, 1
+    compared, links, groups, first, hubs = None, None, None, 0, 1
     while True:
         pairs = _candidates(lists, first, first + hubs, percent)
         pairs = staged(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs-to-compare")
         found = staged(_links(pairs, rows, documents, shingle_words, percent), "links")
         compared, links = (pairs, found) if compared is None else (compared.unionAll(pairs), links.unionAll(found))
-        groups = staged(connected_components(links), "linked-sets")
+        if groups is None or not found.isEmpty():
+            groups = staged(connected_components(links), "linked-sets")
         first, hubs = first + hubs, hubs * MORE_HUBS
         lists = lists.where(F.col("length") > first).drop("component").join(groups, "node", "left")
         lists = lists.withColumn("component", F.coalesce("component", "node"))
@@ -218,14 +228,19 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     """
     rows = _grouped(documents, shingle_words, percent).where("size > 0")
     members = staged(rows.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("times")), "group-members")
-    order = F.struct(F.isnull("doc_id"), "doc_id", "text_key")
-    kept = members.groupBy("group").agg(F.min(order).alias("kept"))
-    judged = members.join(kept, "group").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "times", (order != F.col("kept")).alias("gone"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")
+    kept = members.groupBy("group").agg(first).select(F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
+    # An id and a text are in one group only; joined by these, even a group with most rows is spread over many tasks.
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    judged = members.join(kept, same, "left").select("doc_id", "text_key", "times", F.isnull("key").alias("gone"))
     judged = staged(judged.where("gone or times > 1"), "repeated-texts")
     told = documents.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key"))
-    told = told.join(judged, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-    repeated = told.where("not gone").dropDuplicates(["doc_id", "text_key"])
-    return told.where("gone is null").unionAll(repeated).select(*columns_but(documents))
+    doubtful, clear = split_by_keys(told, judged, "text_key")
+    doubtful = doubtful.join(judged.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "gone"), same, "left")
+    # Rows that aren't repeated are told apart by a number of their own.
+    own = F.when(F.isnull("gone"), F.monotonically_increasing_id()).alias("own")
+    once = doubtful.where("gone is null or not gone").select("row", "doc_id", "text_key", own).dropDuplicates(["doc_id", "text_key", "own"])
+    return clear.select("row").unionAll(once.select("row")).select(*columns_but(documents))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from rollbook.llm.near_copies import drop_near_copies, group_near_copies
 from rollbook.llm.nearest import top_by_inner_product
 from rollbook.llm.repeated_lines import drop_repeated_lines, repeated_lines, within_edits
 from rollbook.llm.sharding import deal_to_shards
+from rollbook.llm.staging import split_by_keys
 from rollbook.llm.toxicity import fit_toxicity, score_toxicity
 from rollbook.llm.url_filters import filter_urls
 
@@ -215,6 +216,16 @@ def test_one_row_of_each_group_stays(spark):
     assert kept == sorted(((i, t.lower()) for i, t in want), key=repr)
 
 
+def test_rows_without_a_matching_key_need_no_join(spark):
+    rows = spark.range(20_000).withColumn("key", F.when(F.col("id") > 0, F.md5(F.col("id").cast("string"))))
+    keys = rows.where("id % 10 = 0").select("key")
+    near, clear = ({r["id"] for r in part.collect()} for part in split_by_keys(rows, keys, "key"))
+    assert set(range(0, 20_000, 10)) <= near and len(near) < 2_050
+    assert near | clear == set(range(20_000)) and not near & clear
+    near, clear = split_by_keys(rows, keys.limit(0), "key")
+    assert (near.count(), clear.count()) == (0, 20_000)
+
+
 def test_conversations_that_others_continue_are_dropped(spark):
     logs = {1: "abc", 2: "ab", 3: "abd", 4: "abc", 5: "b", 6: "a", 7: "ba"}
     turns = [(c, i, "user" if i % 2 else None, t) for c, log in logs.items() for i, t in enumerate(log)]
