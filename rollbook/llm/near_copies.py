@@ -114,23 +114,27 @@ def _text_key() -> Column:
 
 
 def _shared_lists(sets: DataFrame) -> DataFrame:
-    """(shingle, node, size, place, rank, length): the members of each list of sets with a common rare shingle, hubs first."""
+    """(shingle, node, size, place, rank, length, hub_node, hub_size, hub_place): members of lists with a common rare shingle, and each list's first hub."""
     postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
-    # One window gives both, so that postings, the largest table here, are moved once.
+    # One window gives all of it, so that postings, the largest table here, are moved once.
     members = Window.partitionBy("shingle").orderBy("place", "node")
     whole = members.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return postings.select("*", F.row_number().over(members).alias("rank"), F.count("*").over(whole).alias("length")).where("length > 1")
+    hub = [F.first(c).over(whole).alias(f"hub_{c}") for c in ("node", "size", "place")]
+    return postings.select("*", F.row_number().over(members).alias("rank"), F.count("*").over(whole).alias("length"), *hub).where("length > 1")
 
 
 def _candidates(lists: DataFrame, first: int, last: int, percent: int) -> DataFrame:
     """(a, b): members of different groups, one of them the ``first`` to ``last`` hub of a list of both, that may be similar."""
-    hubs = lists.where(f"rank > {first} and rank <= {last}").select(
-        "shingle", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "place", "component")]
-    )
+    if last == 1:
+        met = lists.withColumn("hub_component", F.col("hub_node"))
+    else:
+        hubs = lists.where(f"rank > {first} and rank <= {last}").select(
+            "shingle", *[F.col(c).alias(f"hub_{c}") for c in ("node", "size", "place", "component")]
+        )
+        met = lists.join(hubs, "shingle")
     needed = _least_common(F.col("size"), F.col("hub_size"), percent)
     return (
-        lists.join(hubs, "shingle")
-        .where("component <> hub_component and (place > hub_place or place = hub_place and node > hub_node)")
+        met.where("component <> hub_component and (place > hub_place or place = hub_place and node > hub_node)")
         .where(100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size"))
         .where(F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place")) >= needed)
         .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
@@ -159,7 +163,7 @@ def _links(pairs: DataFrame, rows: DataFrame, documents: DataFrame, shingle_word
         return pairs.select("a", "b")
     texts = documents.select(_text_key().alias("text_key"), F.col("text").cast("binary").alias("text"))
     texts, _ = split_by_keys(texts, pairs.select(F.explode(F.array("key_a", "key_b")).alias("text_key")), "text_key")
-    texts = staged(texts.dropDuplicates(["text_key"]), "compared-texts")
+    texts = texts.dropDuplicates(["text_key"])
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("text_key").alias(f"key_{side}"), F.col("text").alias(f"text_{side}")), f"key_{side}")
     return pairs.where(common("text_a", "text_b") >= F.col("needed")).select("a", "b")
@@ -178,7 +182,7 @@ def _linked_sets(documents: DataFrame, rows: DataFrame, sets: DataFrame, shingle
         if groups is None or not found.isEmpty():
             groups = staged(connected_components(links), "linked-sets")
         first, hubs = first + hubs, hubs * MORE_HUBS
-        lists = lists.where(F.col("length") > first).drop("component").join(groups, "node", "left")
+        lists = lists.where(F.col("length") > first).drop("component", "hub_node", "hub_size", "hub_place").join(groups, "node", "left")
         lists = lists.withColumn("component", F.coalesce("component", "node"))
         unfinished = lists.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
         lists = staged(lists.join(unfinished.select("shingle"), "shingle", "left_semi"), "shared-lists")

@@ -16,11 +16,12 @@ from rollbook.llm.chats import maximal_conversations, render_conversations
 from rollbook.llm.decontamination import find_benchmark_passages
 from rollbook.llm.licenses import NOTICES, PHRASES, find_notices
 from rollbook.llm.mixing import WEIGHTS, mix_sources, source_budgets
-from rollbook.llm.near_copies import drop_near_copies, group_near_copies
+from rollbook.llm.near_copies import COUNTERS, _counter, _shingle_counts, drop_near_copies, group_near_copies
 from rollbook.llm.nearest import top_by_inner_product
 from rollbook.llm.repeated_lines import drop_repeated_lines, repeated_lines, within_edits
 from rollbook.llm.sharding import deal_to_shards
 from rollbook.llm.staging import split_by_keys
+from rollbook.llm.texts import shingle_set
 from rollbook.llm.toxicity import fit_toxicity, score_toxicity
 from rollbook.llm.url_filters import filter_urls
 
@@ -216,6 +217,14 @@ def test_one_row_of_each_group_stays(spark):
     assert kept == sorted(((i, t.lower()) for i, t in want), key=repr)
 
 
+def test_common_shingles_are_told_with_one_byte_each(spark):
+    texts = [f"here and there {i}" for i in range(30)] + ["found in all"] * 400 + ["found in some"] * 20
+    levels = _shingle_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), 3)
+    assert levels.nbytes == COUNTERS
+    one, some, here, everywhere = (levels[_counter(shingle_set(t, 3))][0] for t in (b"and there 7", b"found in some", b"here and there", b"found in all"))
+    assert 0 < one < some < here < everywhere
+
+
 def test_rows_without_a_matching_key_need_no_join(spark):
     rows = spark.range(20_000).withColumn("key", F.when(F.col("id") > 0, F.md5(F.col("id").cast("string"))))
     keys = rows.where("id % 10 = 0").select("key")
