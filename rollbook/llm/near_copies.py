@@ -58,6 +58,18 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts of one slice, most of them 0 or 1: a bit for each that isn't 0, then what these have above 1."""
+    return zlib.compress(np.packbits(counts > 0).tobytes() + (counts[counts > 0] - 1).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    data, bits = zlib.decompress(packed), COUNTERS // _SLICES // 8
+    counts = np.unpackbits(np.frombuffer(data, dtype=np.uint8, count=bits)).astype(np.uint16)
+    counts[counts > 0] += np.frombuffer(data, dtype=np.uint16, offset=bits)
+    return counts
+
+
 def _shingle_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
     """How common the shingles of each hash range are over the whole table, on a logarithmic scale of one byte.
 
@@ -70,14 +82,13 @@ def _shingle_counts(documents: DataFrame, shingle_words: int) -> np.ndarray:
             for text in batch["text"]:
                 at = _counter(shingle_set(text, shingle_words))
                 counts[at] += counts[at] < np.iinfo(np.uint16).max
-        packed = [zlib.compress(own.tobytes(), 1) for own in counts.reshape(_SLICES, -1)]
-        yield pd.DataFrame({"slice": range(_SLICES), "counts": packed})
+        yield pd.DataFrame({"slice": range(_SLICES), "counts": [_packed(own) for own in counts.reshape(_SLICES, -1)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = defaultdict(lambda: np.zeros(COUNTERS // _SLICES, dtype=np.uint32))
         for batch in batches:
             for k, packed in zip(batch["slice"], batch["counts"]):
-                sums[k] += np.frombuffer(zlib.decompress(packed), dtype=np.uint16)
+                sums[k] += _unpacked(packed)
         levels = [np.round(8 * np.log2(own + 1.0)).astype(np.uint8).tobytes() for own in sums.values()]
         yield pd.DataFrame({"slice": list(sums), "counts": levels})
 
@@ -115,8 +126,9 @@ def _text_key() -> Column:
 
 def _shared_lists(sets: DataFrame) -> DataFrame:
     """(shingle, node, size, place, rank, length, hub_node, hub_size, hub_place): members of lists with a common rare shingle, and each list's first hub."""
-    postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
-    # One window gives all of it, so that postings, the largest table here, are moved once.
+    # One window gives all of it, so that postings, the largest table here, are moved once.  In this order of
+    # columns, the bytes that differ from row to row stand together, and shuffled rows compress better.
+    postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "shingle")).select("shingle", "place", "size", "node")
     members = Window.partitionBy("shingle").orderBy("place", "node")
     whole = members.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     hub = [F.first(c).over(whole).alias(f"hub_{c}") for c in ("node", "size", "place")]
@@ -169,10 +181,26 @@ def _links(pairs: DataFrame, rows: DataFrame, documents: DataFrame, shingle_word
     return pairs.where(common("text_a", "text_b") >= F.col("needed")).select("a", "b")
 
 
+def _first_of_each_set(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """One of the ``rows`` for each set.  Only rows whose set is repeated have to be moved for that."""
+    repeated, single = split_by_keys(rows, sets.where("times > 1"), "set_key")
+    return single.unionByName(repeated.join(sets.select("node"), "node", "left_semi"))
+
+
+def _unfinished(lists: DataFrame, groups: DataFrame, hubs: int) -> DataFrame:
+    """What is left of the lists, each member with its group, when the first ``hubs`` members were compared with all others.
+
+    These members are done, and so are lists whose other members are all in one group.
+    """
+    left = lists.where((F.col("rank") > hubs) & (F.col("length") > hubs + 1)).select("shingle", "node", "size", "place", "rank", "length")
+    left = left.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    unlike = left.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return left.join(unlike.select("shingle"), "shingle", "left_semi")
+
+
 def _linked_sets(documents: DataFrame, rows: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, component) for the sets that are linked with others."""
-    distinct = rows.join(sets.select("node"), "node", "left_semi")
-    lists = staged(_shared_lists(distinct).withColumn("component", F.col("node")), "shared-lists")
+    lists = staged(_shared_lists(_first_of_each_set(rows, sets)).withColumn("component", F.col("node")), "shared-lists")
     compared, links, groups, first, hubs = None, None, None, 0, 1
     while True:
         pairs = _candidates(lists, first, first + hubs, percent)
@@ -182,10 +210,7 @@ def _linked_sets(documents: DataFrame, rows: DataFrame, sets: DataFrame, shingle
         if groups is None or not found.isEmpty():
             groups = staged(connected_components(links), "linked-sets")
         first, hubs = first + hubs, hubs * MORE_HUBS
-        lists = lists.where(F.col("length") > first).drop("component", "hub_node", "hub_size", "hub_place").join(groups, "node", "left")
-        lists = lists.withColumn("component", F.coalesce("component", "node"))
-        unfinished = lists.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        lists = staged(lists.join(unfinished.select("shingle"), "shingle", "left_semi"), "shared-lists")
+        lists = staged(_unfinished(lists, groups, first), "shared-lists")
         if lists.isEmpty():
             return groups
 
@@ -194,7 +219,8 @@ def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
     """(doc_id, text_key, size, component_id, set_key) of every row."""
     rows = staged(_indexed(documents, shingle_words, percent).withColumn("node", F.monotonically_increasing_id()), "shingle-index")
     # Of rows with equal sets, the first stands for all.
-    sets = staged(rows.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"), F.min("node").alias("node")), "shingle-sets")
+    firsts = [F.min("doc_id").alias("least_id"), F.min("node").alias("node"), F.count("*").alias("times")]
+    sets = staged(rows.where("size > 0").groupBy("set_key").agg(*firsts), "shingle-sets")
     groups = _linked_sets(documents, rows, sets, shingle_words, percent)
     named = sets.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     names = named.groupBy("group").agg(F.min("least_id").alias("component_id"))

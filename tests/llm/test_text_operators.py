@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import near_copies
 from rollbook.llm.chats import maximal_conversations, render_conversations
 from rollbook.llm.decontamination import find_benchmark_passages
 from rollbook.llm.licenses import NOTICES, PHRASES, find_notices
@@ -20,7 +21,7 @@ from rollbook.llm.near_copies import COUNTERS, _counter, _shingle_counts, drop_n
 from rollbook.llm.nearest import top_by_inner_product
 from rollbook.llm.repeated_lines import drop_repeated_lines, repeated_lines, within_edits
 from rollbook.llm.sharding import deal_to_shards
-from rollbook.llm.staging import split_by_keys
+from rollbook.llm.staging import split_by_keys, staged
 from rollbook.llm.texts import shingle_set
 from rollbook.llm.toxicity import fit_toxicity, score_toxicity
 from rollbook.llm.url_filters import filter_urls
@@ -217,6 +218,24 @@ def test_one_row_of_each_group_stays(spark):
     assert kept == sorted(((i, t.lower()) for i, t in want), key=repr)
 
 
+def test_lists_of_two_are_done_when_these_were_compared(spark, monkeypatch):
+    """Each passage stands in two unlike documents, so every list of documents that share a shingle has two members."""
+    passages = [" ".join(f"p{i}w{k}" for k in range(40)) for i in range(12)]
+    rows = [(i, f"{passages[i - 1]} {passages[i]}") for i in range(12)]
+    sizes = []
+
+    def counted(df, name):
+        table = staged(df, name)
+        if name == "shared-lists":
+            sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_copies, "staged", counted)
+    got = group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4, percent=85).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in got} == {(i, i) for i in range(12)}
+    assert sizes[0] > 0 and sizes[1:] == [0]
+
+
 def test_common_shingles_are_told_with_one_byte_each(spark):
     texts = [f"here and there {i}" for i in range(30)] + ["found in all"] * 400 + ["found in some"] * 20
     levels = _shingle_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), 3)
